@@ -25,20 +25,26 @@ def quote_changes_between(feed: DataFrame, start: dt.date | None, end: dt.date |
     "Previous" is exactly one calendar day earlier, from the current feed, and
     may lie before ``start``; when that row is missing or null the previous
     value is the current one, so a Friday-to-Monday jump shows no change.
-    The previous day is found with an equi-join on (fund, series, date + 1):
-    both sides are one row per key, so a fund with a long history never
-    concentrates in one task. Open bounds (None) cover the whole feed.
+    Open bounds (None) cover the whole feed.
     """
     scan_start = start - dt.timedelta(days=1) if start is not None else None
     cur = current_feed(share_prices(feed, scan_start, end, index_code))
-    today = cur.where(F.col("value").isNotNull())
-    if start is not None:
-        today = today.where(F.col("quote_date") >= F.lit(start))
-    earlier = cur.select("fund_id", "index_code",
-                         F.date_add("quote_date", 1).alias("quote_date"),
-                         F.col("value").alias("earlier_value"))
-    if end is not None:
-        earlier = earlier.where(F.col("quote_date") <= F.lit(end))
+    today = cur if start is None else cur.where(F.col("quote_date") >= F.lit(start))
+    return changes_from_current(today, cur)
+
+
+def changes_from_current(today: DataFrame, current: DataFrame) -> DataFrame:
+    """Label the rows of ``today`` against ``current`` rows one calendar day earlier.
+
+    Both inputs hold one row per (fund, series, date) after the current-feed
+    rule. The previous day is found with an equi-join on (fund, series,
+    date + 1): both sides are one row per key, so a fund with a long history
+    never concentrates in one task.
+    """
+    today = today.where(F.col("value").isNotNull())
+    earlier = current.select("fund_id", "index_code",
+                             F.date_add("quote_date", 1).alias("quote_date"),
+                             F.col("value").alias("earlier_value"))
     joined = today.join(earlier, ["fund_id", "index_code", "quote_date"], "left")
     prev = F.coalesce(F.col("earlier_value"), F.col("value"))
     return joined.select(

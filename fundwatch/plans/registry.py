@@ -97,28 +97,28 @@ FUND_CODES_SQL = f"WITH {REGISTRY_SQL} SELECT * FROM codes"
 FUND_REGISTRY_SQL = f"WITH {REGISTRY_SQL} SELECT * FROM registry"
 FUND_REGISTRY_DISTINCT_SQL = f"WITH {REGISTRY_SQL} SELECT DISTINCT * FROM registry"
 
-_LATEST_MAPPED_SQL = f"""WITH {CURRENT_FEED_SQL}, {REGISTRY_SQL},
+LATEST_MAPPED_SQL = f"""WITH {CURRENT_FEED_SQL}, {REGISTRY_SQL},
 w AS (SELECT * FROM labelled WHERE quote_date BETWEEN DATE '2024-05-28' AND DATE '2024-06-28'),
 latest AS (SELECT * FROM w
            WHERE quote_date = (SELECT max(quote_date) FROM w x WHERE x.fund_id = w.fund_id)),
 mapped AS (SELECT CASE WHEN fund_id = '9001' THEN '10007' ELSE fund_id END AS fund_id,
                   quote_date, value FROM latest)"""
 
-CURRENT_QUOTES_SQL = f"""{_LATEST_MAPPED_SQL}
+CURRENT_QUOTES_SQL = f"""{LATEST_MAPPED_SQL}
 SELECT m.quote_date AS last_update, 'R$ ' || printf('%.8f', m.value) AS current_value,
        r.tax_id, r.fund_name
 FROM mapped m JOIN registry r ON m.fund_id = r.fund_id"""
 
-CURRENT_QUOTES_WITH_UNQUOTED_SQL = f"""{_LATEST_MAPPED_SQL}
+CURRENT_QUOTES_WITH_UNQUOTED_SQL = f"""{LATEST_MAPPED_SQL}
 SELECT m.quote_date AS last_update, 'R$ ' || printf('%.8f', m.value) AS current_value,
        r.tax_id, r.fund_name
 FROM registry r LEFT JOIN mapped m ON m.fund_id = r.fund_id"""
 
-UNREGISTERED_QUOTED_FUNDS_SQL = f"""{_LATEST_MAPPED_SQL}
+UNREGISTERED_QUOTED_FUNDS_SQL = f"""{LATEST_MAPPED_SQL}
 SELECT fund_id, quote_date, value FROM mapped
 WHERE fund_id NOT IN (SELECT fund_id FROM registry WHERE fund_id IS NOT NULL)"""
 
-REGISTERED_UNQUOTED_FUNDS_SQL = f"""{_LATEST_MAPPED_SQL}
+REGISTERED_UNQUOTED_FUNDS_SQL = f"""{LATEST_MAPPED_SQL}
 SELECT DISTINCT tax_id, fund_name, fund_id FROM registry
 WHERE fund_id IS NULL OR fund_id NOT IN (SELECT fund_id FROM mapped)"""
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import hashlib
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings every fundwatch job relies on: UTC for timestamp arithmetic and
@@ -48,27 +51,40 @@ def checkpoint_dir(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current
-    configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
-        "spark.checkpoint.dir", None)
+    configured = _configured_checkpoint_dir(spark)
     if not configured:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by all executors")
+        # A single-machine session: its own disk is the only storage its tasks share.
+        configured = tempfile.mkdtemp(prefix="fundwatch-checkpoint-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 
 
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
+        "spark.checkpoint.dir", None)
+
+
 def output_root(spark: SparkSession) -> str:
     """Root folder for job outputs.
 
     ``fundwatch.output.root`` when set, else a ``fundwatch-output`` folder
-    beside the shared checkpoint folder's contents.
+    inside the shared checkpoint folder.
     """
     configured = spark.conf.get(OUTPUT_ROOT_CONF, None)
     if configured:
         return configured.rstrip("/")
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getConf().get(
-        "spark.checkpoint.dir", None)
-    if not base:
-        raise RuntimeError(
-            f"set {OUTPUT_ROOT_CONF} or spark.checkpoint.dir to a shared folder for job outputs")
+    base = _configured_checkpoint_dir(spark) or checkpoint_dir(spark)
     return base.rstrip("/") + "/fundwatch-output"
+
+
+def job_output(spark: SparkSession, job: str, source_root: str) -> str:
+    """Output folder of one job over one input root.
+
+    Keyed by a digest of the input root, so runs over different inputs never
+    share or overwrite each other's tables.
+    """
+    digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
+    return f"{output_root(spark)}/{job}/{digest}"
