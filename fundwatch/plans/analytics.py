@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.operators import approx, identity
+from fundwatch.plans.quotes import CURRENT_FEED_SQL
 from fundwatch.sources.readers import Tables
 
 
@@ -47,11 +48,16 @@ nodes AS (SELECT 'tax_id' AS node_kind, tax_id AS node, group_id FROM tax_groups
 SELECT node_kind, node, group_id, count(*) OVER (PARTITION BY group_id) AS group_size
 FROM nodes"""
 
-APPROX_DAILY_FUND_COUNTS_SQL = """
+EXACT_DAILY_FUND_COUNTS_SQL = """
 SELECT quote_date, CAST(count(DISTINCT fund_id) AS DOUBLE) AS funds_est, count(*) AS rows
 FROM quote_feed WHERE index_code = '@VCOTA' AND value IS NOT NULL GROUP BY quote_date"""
 
-APPROX_SECURITY_HOLDERS_SQL = """
+EXACT_SECURITY_HOLDERS_SQL = """
 SELECT cod_isin, CAST(count(DISTINCT cod_cli) AS DOUBLE) AS holders_est, count(*) AS positions,
        CAST(sum(qtde_tot) AS BIGINT) AS total_qty
 FROM equity_pos GROUP BY cod_isin"""
+
+# Exact magnitudes of daily changes per month, the population the quantiles approximate.
+CHANGE_MAGNITUDES_SQL = f"""WITH {CURRENT_FEED_SQL}
+SELECT CAST(date_trunc('month', quote_date) AS DATE) AS month, abs(change_pct) AS x
+FROM labelled WHERE value <> 0"""
