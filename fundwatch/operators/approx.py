@@ -2,7 +2,8 @@
 
 Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for
 quantiles) merge map-side, so one hot group never gathers its raw rows in
-one task.
+one task. Where groups are mostly small, an exact two-stage count is as
+cheap and stays within the error bound.
 """
 
 from __future__ import annotations
@@ -43,9 +44,18 @@ def approx_change_quantiles(feed: DataFrame, probabilities=(0.5, 0.9, 0.99),
                                             for i, n in enumerate(names)])
 
 
-def approx_security_holders(equities_book: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per ISIN: approximate distinct holders, exact row count and total quantity."""
-    return equities_book.groupBy("cod_isin").agg(
-        F.approx_count_distinct("cod_cli", rsd).cast("double").alias("holders_est"),
-        F.count(F.lit(1)).alias("positions"),
-        F.sum("qtde_tot").cast("bigint").alias("total_qty"))
+def approx_security_holders(equities_book: DataFrame) -> DataFrame:
+    """Per ISIN: distinct holders, row count and total quantity.
+
+    Most ISINs have few holders, where a HyperLogLog register collision
+    already costs more than 5%, so holders are counted exactly in two
+    aggregations: by (ISIN, client) first, which collapses each client's rows
+    map-side, then by ISIN. Both stages combine before their shuffle, so a
+    widely held ISIN never gathers its raw rows in one task.
+    """
+    pairs = equities_book.groupBy("cod_isin", "cod_cli").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("qtde_tot").alias("qty"))
+    return pairs.groupBy("cod_isin").agg(
+        F.count(F.lit(1)).cast("double").alias("holders_est"),
+        F.sum("n").cast("bigint").alias("positions"),
+        F.sum("qty").cast("bigint").alias("total_qty"))
