@@ -19,7 +19,7 @@ from fundwatch.operators.feed import SHARE_PRICE, current_feed
 from fundwatch.operators.joins import broadcast_if_small
 from fundwatch.operators.quotes import changes_from_current, threshold_breaches
 from fundwatch.session import checkpoint_dir
-from fundwatch.sinks.writers import merge_partitions, try_read
+from fundwatch.sinks.writers import merge_partitions, try_read, write_partitions
 from fundwatch.sources.schemas import PRICE, QUOTE_FEED
 
 LATEST_SCHEMA = T.StructType([T.StructField("fund_id", T.StringType(), True),
@@ -133,8 +133,7 @@ def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3
         F.lit(None).cast(PRICE).alias("prev_value"), F.lit(None).cast("string").alias(
             "change_label"), F.col("quote_date").alias("as_of"))
     out = rows.unionByName(markers).checkpoint()
-    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("as_of").parquet(movers_path))
+    write_partitions(out, movers_path, "as_of")
     return out
 
 
