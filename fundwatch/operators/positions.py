@@ -86,15 +86,38 @@ UNIFIED_COLUMNS = (["cod_cli"] + BORROWED.output_columns[1:] + LENT.output_colum
                    + [c for c in EQUITY.output_columns if c != "cod_cli"])
 
 
+# Output rows one task should produce when a client's rows multiply in a join.
+ROWS_PER_TASK = 1_000_000
+
+
+def _splits(counts: DataFrame, keys: list[str], streamed: str, product) -> DataFrame:
+    """Tasks per key: enough for ``ROWS_PER_TASK`` output rows each, at most one per streamed row."""
+    n = F.least(F.col(streamed), F.ceil(product / F.lit(ROWS_PER_TASK)))
+    return counts.where(F.col(streamed) > 0).select(
+        *keys, F.greatest(n, F.lit(1)).cast("int").alias("splits"))
+
+
 def unified_positions(borrowed: DataFrame, lent: DataFrame, equities: DataFrame) -> DataFrame:
     """Borrowed, lent and owned rows side by side, full outer joined on client only.
 
     A client with a, b and c rows yields max(a,1)*max(b,1)*max(c,1) rows, so
     sums over the result overcount. The equity book, where a custody client
-    may hold a large share of rows, is the streamed side of both joins.
+    may hold a large share of rows, is the streamed side of both joins. The
+    per-client counts (:func:`unified_fanout`) size each client's share of
+    tasks, so one client with millions of combined rows is produced in
+    parallel.
     """
-    lending = full_outer_join(lent, borrowed, ["cod_cli"])
-    return full_outer_join(equities, lending, ["cod_cli"]).select(*UNIFIED_COLUMNS)
+    counts = unified_fanout(borrowed, lent, equities)
+    total = counts.agg(F.sum("unified_rows")).first()[0] or 0
+    tasks = max(equities.sparkSession.sparkContext.defaultParallelism,
+                -(-total // ROWS_PER_TASK))
+    one = F.lit(1)
+    lending_splits = _splits(counts, ["cod_cli"], "lent_rows",
+                             F.greatest("lent_rows", one) * F.greatest("borrowed_rows", one))
+    final_splits = _splits(counts, ["cod_cli"], "equity_rows", F.col("unified_rows"))
+    lending = full_outer_join(lent, borrowed, ["cod_cli"], lending_splits, tasks)
+    return full_outer_join(equities, lending, ["cod_cli"], final_splits, tasks).select(
+        *UNIFIED_COLUMNS)
 
 
 BY_ISIN_COLUMNS = (["cod_cli", "cod_isin"]
