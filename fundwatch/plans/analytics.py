@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.operators import approx, identity
-from fundwatch.plans.quotes import CURRENT_FEED_SQL
+from fundwatch.operators import approx, identity, models
+from fundwatch.plans.quotes import AS_OF, CURRENT_FEED_SQL
 from fundwatch.sources.readers import Tables
 
 
@@ -61,3 +61,13 @@ FROM equity_pos GROUP BY cod_isin"""
 CHANGE_MAGNITUDES_SQL = f"""WITH {CURRENT_FEED_SQL}
 SELECT CAST(date_trunc('month', quote_date) AS DATE) AS month, abs(change_pct) AS x
 FROM labelled WHERE value <> 0"""
+
+
+def quote_anomaly_model(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Trailing-month changes scored against each fund's own normal daily movement."""
+    return models.quote_anomalies(Tables(spark, root).quote_feed, as_of)
+
+
+def stale_risk_model(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Probability that each active fund publishes no quote in the week after the as-of date."""
+    return models.stale_risk(Tables(spark, root).quote_feed, as_of)
