@@ -43,13 +43,16 @@ def quote_anomalies(feed: DataFrame, as_of, threshold: float = 3.5, min_history:
                     pct=3) -> DataFrame:
     """Trailing-month quote changes scored against each fund's own normal movement.
 
-    The profile is learnt from every change before the window. A change is
+    The profile is learnt from the day-over-day changes before the window
+    (quotes whose previous calendar day was quoted, so gaps do not add
+    artificial flat changes). A change is
     anomalous when its modified z-score reaches ``threshold`` and the fund
     has at least ``min_history`` changes to learn from; ``fixed_alert``
     shows the fixed-threshold rule for comparison.
     """
     start, _ = trailing_month(as_of)
-    history = quote_changes_between(feed, None, start - dt.timedelta(days=1))
+    history = quote_changes_between(feed, None, start - dt.timedelta(days=1),
+                                    require_previous=True)
     profiles = change_profiles(history)
     window = quote_changes(feed, as_of)
     scored = window.join(broadcast_if_small(profiles), "fund_id", "left")

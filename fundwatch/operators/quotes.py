@@ -19,21 +19,25 @@ CHANGE_COLUMNS = ["fund_id", "quote_date", "value", "prev_value", "change_pct",
 
 
 def quote_changes_between(feed: DataFrame, start: dt.date | None, end: dt.date | None,
-                          index_code: str = SHARE_PRICE) -> DataFrame:
+                          index_code: str = SHARE_PRICE,
+                          require_previous: bool = False) -> DataFrame:
     """Each current non-null quote dated in ``[start, end]`` with the previous day's value.
 
     "Previous" is exactly one calendar day earlier, from the current feed, and
     may lie before ``start``; when that row is missing or null the previous
     value is the current one, so a Friday-to-Monday jump shows no change.
-    Open bounds (None) cover the whole feed.
+    Open bounds (None) cover the whole feed. ``require_previous`` keeps only
+    quotes whose previous calendar day has a non-null quote: true
+    day-over-day moves.
     """
     scan_start = start - dt.timedelta(days=1) if start is not None else None
     cur = current_feed(share_prices(feed, scan_start, end, index_code))
     today = cur if start is None else cur.where(F.col("quote_date") >= F.lit(start))
-    return changes_from_current(today, cur)
+    return changes_from_current(today, cur, require_previous)
 
 
-def changes_from_current(today: DataFrame, current: DataFrame) -> DataFrame:
+def changes_from_current(today: DataFrame, current: DataFrame,
+                         require_previous: bool = False) -> DataFrame:
     """Label the rows of ``today`` against ``current`` rows one calendar day earlier.
 
     Both inputs hold one row per (fund, series, date) after the current-feed
@@ -45,7 +49,10 @@ def changes_from_current(today: DataFrame, current: DataFrame) -> DataFrame:
     earlier = current.select("fund_id", "index_code",
                              F.date_add("quote_date", 1).alias("quote_date"),
                              F.col("value").alias("earlier_value"))
-    joined = today.join(earlier, ["fund_id", "index_code", "quote_date"], "left")
+    if require_previous:
+        earlier = earlier.where(F.col("earlier_value").isNotNull())
+    joined = today.join(earlier, ["fund_id", "index_code", "quote_date"],
+                        "inner" if require_previous else "left")
     prev = F.coalesce(F.col("earlier_value"), F.col("value"))
     return joined.select(
         F.col("fund_id").cast("string").alias("fund_id"),

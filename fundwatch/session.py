@@ -19,6 +19,8 @@ RECOMMENDED_CONF = {
 }
 
 OUTPUT_ROOT_CONF = "fundwatch.output.root"
+# Version of the on-disk layout of job outputs; a new layout never reads an older one's files.
+OUTPUT_LAYOUT = "layout-1"
 
 
 def build_session(master: str | None = None, app_name: str = "fundwatch",
@@ -44,8 +46,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
     Uses the folder already set on the context, else ``spark.checkpoint.dir``
-    from the session configuration. Raises when neither is set: lineage cuts
-    and intermediate tables must live on storage every executor can reach.
+    from the session configuration. On a cluster it raises when neither is
+    set, since lineage cuts and intermediate tables must live on storage every
+    executor can reach; a local session falls back to a new folder on its
+    own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -87,4 +91,4 @@ def job_output(spark: SparkSession, job: str, source_root: str) -> str:
     share or overwrite each other's tables.
     """
     digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{output_root(spark)}/{job}/{digest}"
+    return f"{output_root(spark)}/{job}/{OUTPUT_LAYOUT}/{digest}"

@@ -22,7 +22,7 @@ def _lower_median(xs):
 
 def test_change_profiles_match_brute_force(spark):
     feed = read_table(spark, data_root("sf0.01"), "quote_feed")
-    changes = quote_changes_between(feed, None, dt.date(2024, 5, 27))
+    changes = quote_changes_between(feed, None, dt.date(2024, 5, 27), require_previous=True)
     got = {r.fund_id: (r.history_days, r.median_pct, r.mad_pct)
            for r in models.change_profiles(changes).collect()}
     by_fund: dict = {}
