@@ -108,10 +108,17 @@ def daily_movers(feed: DataFrame, as_of, pct=3) -> DataFrame:
 
 def daily_movers_as_known(feed: DataFrame, as_of, pct=3,
                           known_at: dt.datetime | str | None = None) -> DataFrame:
-    """Daily movers from only the rows received by ``known_at`` (default: as_of 20:00 UTC)."""
+    """Daily movers from only the rows received by ``known_at`` (default: as_of 20:00 UTC).
+
+    A ``known_at`` without a time zone is read as UTC, whatever the session time zone.
+    """
     if known_at is None:
         known_at = dt.datetime.combine(as_date(as_of), dt.time(20, 0))
-    cutoff = F.to_timestamp(F.lit(str(known_at)))
+    if isinstance(known_at, str):
+        known_at = dt.datetime.fromisoformat(known_at)
+    if known_at.tzinfo is None:
+        known_at = known_at.replace(tzinfo=dt.timezone.utc)
+    cutoff = F.lit(known_at)
     return daily_movers(feed.where(F.col("received_at") <= cutoff), as_of, pct)
 
 

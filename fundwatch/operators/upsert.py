@@ -109,9 +109,10 @@ def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3
     the movers of d and d + 1. Those dates' current rows and their previous
     days are read from the current quote table, labelled, filtered by the
     threshold, and written with dynamic partition overwrite by ``as_of``.
-    Each rewritten date also gets one marker row with a null ``fund_id``,
-    so a date whose movers all vanished is rewritten rather than left stale;
-    readers drop the marker.
+    A date that had movers before and has none now gets one marker row with
+    a null ``fund_id``, so its partition is rewritten rather than left
+    stale; readers drop the marker. Dates without movers before or after are
+    not written at all.
     """
     spark = merged.sparkSession
     checkpoint_dir(spark)
@@ -128,10 +129,19 @@ def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3
     movers = threshold_breaches(changes_from_current(today, current), pct)
     rows = movers.select("fund_id", "value", "prev_value", "change_label",
                          F.col("quote_date").alias("as_of"))
-    markers = affected.select(
+    rows = rows.checkpoint()
+    old = try_read(spark, movers_path, MOVERS_SCHEMA)
+    if old is None:
+        cleared = spark.createDataFrame([], "as_of date")
+    else:
+        had = old.select("as_of").distinct().join(
+            broadcast_if_small(affected.select(F.col("quote_date").alias("as_of"))), "as_of",
+            "left_semi")
+        cleared = had.join(rows.select("as_of").distinct(), "as_of", "left_anti")
+    markers = cleared.select(
         F.lit(None).cast("string").alias("fund_id"), F.lit(None).cast(PRICE).alias("value"),
         F.lit(None).cast(PRICE).alias("prev_value"), F.lit(None).cast("string").alias(
-            "change_label"), F.col("quote_date").alias("as_of"))
+            "change_label"), "as_of")
     out = rows.unionByName(markers).checkpoint()
     write_partitions(out, movers_path, "as_of")
     return out
