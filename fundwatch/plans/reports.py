@@ -116,10 +116,13 @@ def variation_report(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
     run_id = run_id_for(as_of)
     v = VariationTables(Tables(spark, root), as_of, pct, fresh)
     try:
-        write_bundle({"registered_movers": v.registered_movers,
-                      "registered_stale_funds": v.registered_stale_funds}, f"{run_root}/deliverable")
-        write_table(v.daily_movers, f"{run_root}/daily_movers")
-        write_table(v.stale_funds, f"{run_root}/stale_funds")
+        write_bundle({"registered_movers": v.registered_movers.orderBy("fund_id", "tax_id"),
+                      "registered_stale_funds": v.registered_stale_funds.orderBy(
+                          F.desc("quote_date"), "fund_id", "tax_id")},
+                     f"{run_root}/deliverable")
+        write_table(v.daily_movers.orderBy("fund_id"), f"{run_root}/daily_movers")
+        write_table(v.stale_funds.orderBy(F.desc("quote_date"), "fund_id"),
+                    f"{run_root}/stale_funds")
         write_history(v.registered_movers.withColumn("run_id", F.lit(run_id)),
                       f"{out}/history/registered_movers")
         write_history(v.registered_stale_funds.withColumn("run_id", F.lit(run_id)),
@@ -150,9 +153,10 @@ def position_tables(t: Tables, as_of, mapping=None) -> dict[str, DataFrame]:
     ext = {name: pos.extract(t[spec.book], spec, w) for name, spec in pos.EXTRACTS.items()}
     for name in ("borrowed_positions", "lent_positions", "equity_positions"):
         ext[name] = ext[name].persist(StorageLevel.MEMORY_AND_DISK)
+    # Newest quotes first, as the report lists them.
     tables = {"current_quotes": reg.current_quotes(
         q.latest_quotes(t.quote_feed, as_of), reg.fund_registry(t.fund_register, t.fund_account),
-        mapping)}
+        mapping).orderBy(F.desc("last_update"), "tax_id")}
     tables.update(ext)
     tables["unified_positions"] = pos.unified_positions(
         ext["borrowed_positions"], ext["lent_positions"], ext["equity_positions"])

@@ -17,8 +17,8 @@ def month_end_quotes(spark: SparkSession, root: str, min_year: int = MIN_YEAR) -
 
 
 def annual_returns(spark: SparkSession, root: str, min_year: int = MIN_YEAR) -> DataFrame:
-    """Return of every fund from each month end to the same month a year later."""
-    return r.annual_returns(Tables(spark, root).quote_feed, min_year)
+    """Return of every fund from each month end to the same month a year later, oldest first."""
+    return r.annual_returns(Tables(spark, root).quote_feed, min_year).orderBy("date_a", "fund_id")
 
 
 # Reference SQL: month ends by year and month, and the date a year later as
