@@ -2,8 +2,9 @@
 
 The account table is a bipartite graph between tax ids and fund codes. Its
 connected components group every tax id and code that may name the same
-fund. Components are found by iterative minimum-label propagation, each
-round a pair of joins and aggregations, until no label changes. Each round's
+fund. Components are found by iterative minimum-label propagation with
+pointer jumping, each round a few joins and aggregations, until no label
+changes. Each round's
 labels are checkpointed to the shared checkpoint folder so the lineage stays
 one round deep and a lost executor recomputes at most one round.
 """
@@ -32,15 +33,23 @@ def account_edges(accounts: DataFrame) -> tuple[DataFrame, DataFrame]:
     return taxes, edges
 
 
-def _propagate(labels: DataFrame, edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One round: codes take their tax ids' least label, tax ids take their codes' least."""
+def _propagate(labels: DataFrame, edges: DataFrame) -> DataFrame:
+    """One round: codes take their tax ids' least label, tax ids take their codes' least,
+    then each tax id jumps to its label's own label.
+
+    Labels are tax ids of the same component and only decrease. The jump
+    (pointer jumping) lets a label travel along a chain of labels in one
+    round, so long chains settle in a logarithmic number of rounds.
+    """
     code_labels = (edges.join(labels, "tax_id").groupBy("code")
                    .agg(F.min("label").alias("label")))
     offered = (edges.join(code_labels, "code").groupBy("tax_id")
                .agg(F.min("label").alias("offered")))
-    new = labels.join(offered, "tax_id", "left").select(
+    stepped = labels.join(offered, "tax_id", "left").select(
         "tax_id", F.least("label", F.coalesce("offered", "label")).alias("label"))
-    return new, code_labels
+    parents = stepped.select(F.col("tax_id").alias("label"), F.col("label").alias("parent"))
+    return stepped.join(parents, "label", "left").select(
+        "tax_id", F.least("label", F.coalesce("parent", "label")).alias("label"))
 
 
 def identity_labels(accounts: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
@@ -54,8 +63,7 @@ def identity_labels(accounts: DataFrame, max_rounds: int = 10_000) -> tuple[Data
     edges = edges.checkpoint()
     labels = taxes.select("tax_id", F.col("tax_id").alias("label")).checkpoint()
     for _ in range(max_rounds):
-        new, _codes = _propagate(labels, edges)
-        new = new.checkpoint()
+        new = _propagate(labels, edges).checkpoint()
         changed = (new.alias("n").join(labels.alias("o"), "tax_id")
                    .where(F.col("n.label") != F.col("o.label")).limit(1).count())
         labels = new
