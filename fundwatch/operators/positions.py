@@ -91,7 +91,7 @@ ROWS_PER_TASK = 1_000_000
 
 
 def _splits(counts: DataFrame, keys: list[str], streamed: str, product) -> DataFrame:
-    """Tasks per key: enough for ``ROWS_PER_TASK`` output rows each, at most one per streamed row."""
+    """Tasks per key: ``ROWS_PER_TASK`` output rows each, at most one per streamed row."""
     n = F.least(F.col(streamed), F.ceil(product / F.lit(ROWS_PER_TASK)))
     return counts.where(F.col(streamed) > 0).select(
         *keys, F.greatest(n, F.lit(1)).cast("int").alias("splits"))

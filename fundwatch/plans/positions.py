@@ -161,7 +161,8 @@ _B_OUT = ("cod_isin_btctoma, prec_med_btctoma, taxa_remu_btctoma, taxa_comi_btct
 _L_OUT = ("cod_isin_btcdoad, tipo_merc_btc_btcdoad, tipo_merc_btcdoad, qtde_acoe_btcdoad, "
           "prec_med_btcdoad, taxa_remu_btcdoad, val_brut_btcdoad, val_ir_btcdoad, "
           "val_liq_btcdoad, val_brut_doad_btcdoad")
-_E_OUT = "idt_ativ_aot, nome_cli, cod_isin_aot, tipo_merc_aot, cod_neg_aot, qtde_tot_aot, qtde_disp_aot"
+_E_OUT = ("idt_ativ_aot, nome_cli, cod_isin_aot, tipo_merc_aot, cod_neg_aot, qtde_tot_aot, "
+          "qtde_disp_aot")
 
 
 def _unified_sql(where: str) -> str:
