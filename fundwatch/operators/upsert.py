@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fundwatch.functions.dates import trailing_month
 from fundwatch.operators.feed import SHARE_PRICE, current_feed
 from fundwatch.operators.joins import broadcast_if_small
 from fundwatch.operators.quotes import changes_from_current, threshold_breaches
@@ -102,6 +103,16 @@ def refresh_latest(batch: DataFrame, merged: DataFrame, current_path: str,
     return updated
 
 
+def latest_in_window(latest: DataFrame, as_of, months: int = 1) -> DataFrame:
+    """Rows of the latest-price table whose date lies in the trailing window of ``as_of``.
+
+    The streaming latest table keeps every fund's newest price; readers
+    apply the window, which gives the same rows as the batch latest quotes.
+    """
+    start, end = trailing_month(as_of, months)
+    return latest.where(F.col("quote_date").between(F.lit(start), F.lit(end)))
+
+
 def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3) -> DataFrame:
     """Recompute the movers of every date a merge could have changed.
 

@@ -11,6 +11,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwatch.functions.dates import previous_business_day
 from fundwatch.operators import quotes as q
 from fundwatch.sources.readers import Tables
 
@@ -40,8 +41,15 @@ def latest_quotes(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     return q.latest_quotes(Tables(spark, root).quote_feed, as_of)
 
 
-def daily_movers(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT) -> DataFrame:
-    """Funds that moved by at least the threshold on the as-of date."""
+def daily_movers(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
+                 run_date=None) -> DataFrame:
+    """Funds that moved by at least the threshold on the as-of date.
+
+    Given ``run_date`` instead, the as-of date is its previous business day
+    (Friday for a Monday run; no holiday calendar).
+    """
+    if run_date is not None:
+        as_of = previous_business_day(run_date)
     return q.daily_movers(Tables(spark, root).quote_feed, as_of, pct)
 
 

@@ -15,8 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundwatch.functions.dates import (as_date, display_date, next_business_day, run_stamp,
-                                       trailing_month)
+from fundwatch.functions.dates import (as_date, display_date, next_business_day,
+                                       previous_business_day, run_stamp, trailing_month)
 from fundwatch.operators import positions as pos
 from fundwatch.operators import quotes as q
 from fundwatch.operators import registry as reg
@@ -104,13 +104,17 @@ def variation_message(spark: SparkSession, movers: DataFrame, stale: DataFrame,
 
 
 def variation_report(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
-                     fresh: int = FRESH_DATES, template: str = msg.DEFAULT_TEMPLATE) -> DataFrame:
+                     fresh: int = FRESH_DATES, template: str = msg.DEFAULT_TEMPLATE,
+                     run_date=None) -> DataFrame:
     """Evening job: movers and stale funds, with and without registry columns.
 
     Writes the registered tables as one deliverable, the un-joined tables,
     the run into the history, and the message; then the manifest of the
-    four tables, which it returns.
+    four tables, which it returns. Given ``run_date``, the as-of date is its
+    previous business day.
     """
+    if run_date is not None:
+        as_of = previous_business_day(run_date)
     out = job_output(spark, "variation_report", root)
     run_root = f"{out}/{as_date(as_of).isoformat()}"
     run_id = run_id_for(as_of)
@@ -164,13 +168,16 @@ def position_tables(t: Tables, as_of, mapping=None) -> dict[str, DataFrame]:
 
 
 def position_report(spark: SparkSession, root: str, as_of=AS_OF,
-                    mapping: dict[str, str] | None = None) -> DataFrame:
+                    mapping: dict[str, str] | None = None, run_date=None) -> DataFrame:
     """Morning job: current quotes, the eight extracts and the unified view.
 
     The unified view and its three sources are one deliverable (a bundle
     with its own manifest); the other six tables are written beside it; the
-    report manifest of all ten is written last and returned.
+    report manifest of all ten is written last and returned. Given
+    ``run_date``, the as-of date is its previous business day.
     """
+    if run_date is not None:
+        as_of = previous_business_day(run_date)
     run_root = f"{job_output(spark, 'position_report', root)}/{as_date(as_of).isoformat()}"
     tables = position_tables(Tables(spark, root), as_of, mapping)
     try:

@@ -9,8 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from fundwatch.operators import quotes as quotes_ops
 from fundwatch.operators import upsert
 from fundwatch.plans import loading, reports
+from fundwatch.plans import quotes as quotes_plans
 from fundwatch.sinks.writers import read_back, read_bundle, write_bundle, write_history
 from fundwatch.sources.readers import SchemaMismatch, read_table
 from fundwatch.streaming import quotes as streams
@@ -151,3 +153,24 @@ def test_ingest_rerun_adds_no_rows(spark):
     root = data_root("sf0.001")
     first = loading.quote_ingest(spark, root).count()
     assert loading.quote_ingest(spark, root).count() == first
+
+
+def test_windowed_stream_latest_equals_batch_latest(spark, scratch_dir):
+    root = data_root("sf0.01")
+    inbox = f"{scratch_dir}/inbox"
+    _split_feed(root, inbox, 2)
+    streams.stream_latest_quotes(streams.quote_stream(spark, inbox, "quote_feed_*.parquet"),
+                                 f"{scratch_dir}/current", f"{scratch_dir}/latest",
+                                 f"{scratch_dir}/_checkpoint")
+    latest = read_back(spark, f"{scratch_dir}/latest", upsert.LATEST_SCHEMA)
+    got = {tuple(r) for r in upsert.latest_in_window(latest, reports.AS_OF).collect()}
+    batch = quotes_ops.latest_quotes(read_table(spark, root, "quote_feed"), reports.AS_OF)
+    assert got == {tuple(r) for r in batch.select("fund_id", "quote_date", "value").collect()}
+
+
+def test_run_date_gives_previous_business_day(spark):
+    root = data_root("sf0.01")
+    by_run = {tuple(r) for r in quotes_plans.daily_movers(spark, root, run_date="2024-07-01")
+              .collect()}
+    by_date = {tuple(r) for r in quotes_plans.daily_movers(spark, root).collect()}
+    assert by_run == by_date
