@@ -75,14 +75,14 @@ def stop_features(feed: DataFrame, snapshot_dates: list[dt.date],
 
     For a snapshot d, a fund is included when it quoted in the 12 weeks up
     to d; features describe its recent delivery (recency, counts, arrival
-    lag), and ``stopped`` is 1 when it has no quote in the ``horizon_days``
+    lag in hours after the quote date's UTC midnight), and ``stopped`` is 1 when it has no quote in the ``horizon_days``
     after d. The snapshot dates are a short literal list: each quote row is
     tagged with the snapshots it informs (an array filter, no join), and the
     tagged rows are aggregated per (fund, snapshot), which combines map-side.
     """
     cur = current_feed(share_prices(feed)).where(F.col("value").isNotNull()).select(
         "fund_id", "quote_date",
-        ((F.unix_seconds("received_at") - F.unix_seconds(F.to_timestamp("quote_date")))
+        ((F.unix_seconds("received_at") - F.unix_date("quote_date").cast("long") * 86400)
          / 3600.0).alias("lag_hours"))
     dates = F.array(*[F.lit(d) for d in sorted(set(snapshot_dates))])
     q = F.col("quote_date")

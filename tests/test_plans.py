@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundwatch.plans import analytics, positions, quotes, registry, returns
 from tests.conftest import data_root
@@ -49,3 +50,12 @@ def test_extract_prunes_columns(spark):
 def test_month_ends_scan_from_min_year(spark):
     text = plan_text(returns.month_end_quotes(spark, data_root("sf0.001")))
     assert "GreaterThanOrEqual(quote_date,2020-01-01)" in text
+
+
+def test_unified_output_is_spread_over_tasks(spark):
+    # At sf0.1 one watched client alone yields about 40% of the unified rows.
+    df = positions.unified_positions(spark, data_root("sf0.1"))
+    per_task = df.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    total = sum(r["count"] for r in per_task)
+    assert total > 1_000_000
+    assert max(r["count"] for r in per_task) <= 0.25 * total
