@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from fundwatch.functions import (blank_to_null, display_date, fill_missing, remap_codes,
+from fundwatch.functions import (blank_to_null, display_date, fill_missing,
+                                 previous_business_day_col, remap_codes,
                                  run_stamp, strip_check_digit, tenths_half_up)
 from fundwatch.functions.dates import add_months, next_business_day
 from fundwatch.sources.readers import SchemaMismatch, bind
@@ -58,3 +59,10 @@ def test_date_text_and_shifts():
     assert display_date("2024-06-28") == "28/06/2024"
     assert next_business_day(dt.date(2024, 6, 28)) == dt.date(2024, 7, 1)
     assert add_months(dt.date(2024, 3, 31), -1) == dt.date(2024, 2, 29)
+
+
+def test_previous_business_day_column(spark):
+    df = spark.createDataFrame([(dt.date(2024, 3, 18),), (dt.date(2024, 3, 19),),
+                                (dt.date(2024, 3, 17),)], "run date")
+    got = [r[0] for r in df.select(previous_business_day_col("run")).collect()]
+    assert got == [dt.date(2024, 3, 15), dt.date(2024, 3, 18), dt.date(2024, 3, 16)]
