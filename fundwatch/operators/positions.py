@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.operators.joins import broadcast_if_small, full_outer_join, semi_join_keys
+from fundwatch.session import checkpoint_dir
 
 
 @dataclass(frozen=True)
@@ -107,7 +108,9 @@ def unified_positions(borrowed: DataFrame, lent: DataFrame, equities: DataFrame)
     tasks, so one client with millions of combined rows is produced in
     parallel.
     """
-    counts = unified_fanout(borrowed, lent, equities)
+    # Per-client counts are small and feed three decisions; materialise them once.
+    checkpoint_dir(equities.sparkSession)
+    counts = unified_fanout(borrowed, lent, equities).checkpoint()
     total = counts.agg(F.sum("unified_rows")).first()[0] or 0
     tasks = max(equities.sparkSession.sparkContext.defaultParallelism,
                 -(-total // ROWS_PER_TASK))
