@@ -13,6 +13,18 @@ def blank_to_null(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return df.withColumns({c: F.nullif(F.col(c), F.lit("")) for c in names})
 
 
+def drop_incomplete(df: DataFrame, subset: list[str]) -> DataFrame:
+    """Drop rows missing any of the ``subset`` columns (null, or blank text)."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    keep = F.lit(True)
+    for c in subset:
+        present = F.col(c).isNotNull()
+        if isinstance(types[c], T.StringType):
+            present = present & (F.col(c) != F.lit(""))
+        keep = keep & present
+    return df.where(keep)
+
+
 def fill_missing(df: DataFrame, defaults: dict[str, object]) -> DataFrame:
     """Replace nulls column by column with a default of that column's type.
 

@@ -8,7 +8,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import types as T
 
-from fundwatch.functions import (blank_to_null, display_date, fill_missing,
+from fundwatch.functions import (blank_to_null, display_date, drop_incomplete,
+                                 fill_missing,
                                  previous_business_day_col, remap_codes,
                                  run_stamp, strip_check_digit, tenths_half_up)
 from fundwatch.functions.dates import add_months, next_business_day
@@ -66,3 +67,8 @@ def test_previous_business_day_column(spark):
                                 (dt.date(2024, 3, 17),)], "run date")
     got = [r[0] for r in df.select(previous_business_day_col("run")).collect()]
     assert got == [dt.date(2024, 3, 15), dt.date(2024, 3, 18), dt.date(2024, 3, 16)]
+
+
+def test_drop_incomplete_treats_blank_text_as_missing(spark):
+    df = spark.createDataFrame([("a", 1), ("", 2), (None, 3), ("b", None)], "t string, n int")
+    assert [tuple(r) for r in drop_incomplete(df, ["t", "n"]).collect()] == [("a", 1)]
