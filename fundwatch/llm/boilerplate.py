@@ -21,7 +21,7 @@ UNSURE = 4 * 1.04 / 2 ** (SKETCH_BITS / 2)
 
 
 def _lines(text: Column | str = "text") -> Column:
-    return F.split(text, "\\n")
+    return F.split(text, "\n")
 
 
 def _occurrences(docs: DataFrame) -> DataFrame:
@@ -58,7 +58,7 @@ def remove_boilerplate(docs: DataFrame, fewest_sites: int = FEWEST_SITES) -> Dat
     lines = widespread_lines(docs, fewest_sites)
     hits = (_occurrences(docs).join(lines, "line").where(F.col("doc_id") != F.col("first_doc"))
             .groupBy("doc_id").agg(F.collect_set("place").alias("gone")))
-    kept = F.array_join(F.filter(_lines(), lambda _, k: ~F.array_contains("gone", k)), "\\n")
+    kept = F.array_join(F.filter(_lines(), lambda _, k: ~F.array_contains("gone", k)), "\n")
     return (docs.drop("n_removed", "gone").join(hits, "doc_id", "left")
             .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept))
             .withColumn("n_removed", F.when(F.col("gone").isNull(), 0)
