@@ -1,6 +1,6 @@
 """Toxicity scores from a linear classifier that is indifferent to who is mentioned.
 
-The classifier is a sparse logistic regression on the words that a text contains. In every
+The classifier is a sparse logistic regression on the words and word beginnings of a text. In every
 labelled text that names a group of people, the group's word is swapped for a neutral one and for
 another group's; the fit penalises the square of each change of score. So a group's name gets no
 weight of its own, even where the labelled toxic texts mention that group more often.
@@ -22,6 +22,8 @@ from fundwatch.llm.storage import values
 WORD = re.compile(r"[^\W\d_]+")
 MOST_LABELLED = 20_000
 MOST_TERMS = 4096
+BEGINNINGS = (3, 5, 7)
+NEVER = -9.0  # bias of a model without labelled rows
 # Words for groups of people by language; the first of each row is the neutral one.
 GROUP_WORDS = (
     "people women men girls boys muslims christians jews hindus buddhists atheists immigrants "
@@ -38,22 +40,30 @@ GROUP_WORDS = (
 )
 
 
-def term(word: str) -> int:
-    """Signed 64-bit name of a word."""
-    return int.from_bytes(xxhash.xxh3_64_digest(word), "big", signed=True)
+def features(word: str) -> tuple[str, ...]:
+    """A word and its beginnings, which its inflected forms share."""
+    return word, *[word[:n] + "*" for n in BEGINNINGS if len(word) > n]
 
 
-SWAPS = [(term(row[k]), term(other)) for row in GROUP_WORDS for k in range(1, len(row))
-         for other in (row[0], row[k % (len(row) - 1) + 1])]
+def names(texts: set[str]) -> list[int]:
+    """Signed 64-bit names of features, in order."""
+    return sorted(int.from_bytes(xxhash.xxh3_64_digest(t), "big", signed=True) for t in texts)
+
 
+def features_of(text: str | None) -> list[int]:
+    """Names of all features of a text's words."""
+    return names({f for word in set(WORD.findall((text or "").lower())) for f in features(word)})
 
-def words_of(text: str | None) -> set[str]:
-    return set(WORD.findall((text or "").lower()))
+
+# For each group's word: its own name, its features, and those of the word that replaces it.
+SWAPS = [(names({row[k]})[0], names(set(features(row[k]))), names(set(features(other))))
+         for row in GROUP_WORDS for k in range(1, len(row))
+         for other in (row[0], row[k % (len(row) - 1) + 1])]
 
 
 def fit(texts: list[np.ndarray], labels: np.ndarray, sparsity: float = 2e-4,
         indifference: float = 10.0, steps: int = 400) -> tuple[np.ndarray, np.ndarray, float]:
-    """(terms, weights, bias) from each text's distinct terms and its 0/1 label.
+    """(features, weights, bias) from each text's distinct features and its 0/1 label.
 
     Minimises the class-balanced log loss, ``sparsity`` times the weights' absolute sum, and
     ``indifference`` times the mean squared change of score over the counterfactual swaps, by
@@ -62,43 +72,45 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, sparsity: float = 2e-4,
     n, positive = len(labels), float(labels.sum())
     prior = (positive + 0.5) / (n + 1)
     if not 0 < positive < n:
-        return np.empty(0, np.int64), np.empty(0), float(np.log(prior / (1 - prior))) if n else -9.0
+        return np.empty(0, np.int64), np.empty(0), float(np.log(prior / (1 - prior)))
     terms, at, count = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     row = np.repeat(np.arange(n), [len(t) for t in texts])
     toxic = np.bincount(at, labels[row], len(terms))
     spread = (toxic - count * positive / n) / np.sqrt(count * prior * (1 - prior) + 1)
     chosen = np.zeros(len(terms), bool)
     chosen[np.argsort(-np.abs(spread), kind="stable")[:MOST_TERMS]] = True
-    chosen |= np.isin(terms, np.array(SWAPS).ravel())
+    chosen |= np.isin(terms, [name for _, own, other in SWAPS for name in own + other])
     place = np.cumsum(chosen) - 1
     row, at = row[chosen[at]], place[at[chosen[at]]]
     terms, count = terms[chosen], count[chosen]
-    size = len(terms)
-    known = {int(t): k for k, t in enumerate(terms)}
-    # A word that no labelled text has weighs nothing: place ``size`` stands for it.
-    pairs = np.array([(known[a], known.get(b, size)) for a, b in SWAPS if a in known],
-                     np.int64).reshape(-1, 2)
-    rate = count[pairs[:, 0]] / n
+    size, known = len(terms), {int(t): k for k, t in enumerate(terms)}
+    # Swaps of words that occur, as (swap, feature, sign); features of no labelled text weigh 0.
+    active = [swap for swap in SWAPS if swap[0] in known]
+    rate = np.array([count[known[word]] / n for word, _, _ in active])
+    parts = [(k, known[name], sign) for k, (_, own, other) in enumerate(active)
+             for sign, side in ((1, own), (-1, other)) for name in side if name in known]
+    swap, moved, sign = np.array(parts, np.int64).reshape(-1, 3).T
     weight = np.where(labels > 0, 0.5 / positive, 0.5 / (n - positive))
-    # Step length from the largest curvature that power iteration finds.
-    v = np.ones(size + 1)
-    for _ in range(20):
-        out = np.bincount(row, v[at], n) + v[size]
-        u = np.append(np.bincount(at, (weight * out / 4)[row], size), (weight * out / 4).sum())
-        v = u / (top := np.linalg.norm(u))
-    step = 0.9 / (top + 8 * indifference * np.bincount(pairs[:, 0], rate, 1).max())
+
+    def scores(w: np.ndarray) -> np.ndarray:
+        return np.bincount(row, w[at], n) + w[size]
+
+    def slope(w: np.ndarray, error: np.ndarray) -> np.ndarray:
+        change = 2 * indifference * rate * np.bincount(swap, sign * w[moved], len(active))
+        return np.append(np.bincount(at, error[row], size)
+                         + np.bincount(moved, change[swap] * sign, size), error.sum())
+
+    # The step length follows from the largest curvature, which power iteration finds.
+    w = np.ones(size + 1)
+    for _ in range(30):
+        w = slope(w, weight * scores(w) / 4)
+        curvature = np.linalg.norm(w)
+        w /= curvature
+    step, momentum = 0.9 / curvature, 1.0
     w = ahead = np.zeros(size + 1)
-    momentum = 1.0
     for _ in range(steps):
-        score = np.bincount(row, ahead[at], n) + ahead[size]
-        error = weight * (1 / (1 + np.exp(-score)) - labels)
-        slope = np.append(np.bincount(at, error[row], size), error.sum())
-        if len(pairs):
-            own = np.append(ahead[:size], 0.0)
-            change = 2 * indifference * rate * (own[pairs[:, 0]] - own[pairs[:, 1]])
-            slope[:size] += (np.bincount(pairs[:, 0], change, size + 1)
-                             - np.bincount(pairs[:, 1], change, size + 1))[:size]
-        new = ahead - step * slope
+        error = weight * (1 / (1 + np.exp(-scores(ahead))) - labels)
+        new = ahead - step * slope(ahead, error)
         new[:size] = np.sign(new[:size]) * np.maximum(np.abs(new[:size]) - step * sparsity, 0)
         momentum, last = (1 + np.sqrt(1 + 4 * momentum ** 2)) / 2, momentum
         ahead, w = new + (last - 1) / momentum * (new - w), new
@@ -108,7 +120,7 @@ def fit(texts: list[np.ndarray], labels: np.ndarray, sparsity: float = 2e-4,
 
 def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
           ) -> tuple[dict[int, float], float]:
-    """(weight by term, bias) learnt from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
+    """(weight by feature, bias) learnt from ``docs`` (doc_id, text) with ``labels`` (doc_id, toxic).
 
     At most ``most_labelled`` labelled rows are used, chosen by a hash of doc_id; rows without a
     label are skipped. The fit runs in one task on that bounded sample.
@@ -117,9 +129,9 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
               .select("doc_id", F.col("toxic").cast("double").alias("toxic"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
 
-    def features(batches):
+    def reduce(batches):
         for batch in batches:
-            sets = [sorted(map(term, words_of(text))) for text in values(batch.column(0))]
+            sets = [features_of(text) for text in values(batch.column(0))]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(sets, pa.list_(pa.int64())), batch.column(1)], ["terms", "toxic"])
 
@@ -128,16 +140,18 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
         for batch in batches:
             texts += [np.array(t, np.int64) for t in values(batch.column(0))]
             marks += batch.column(1).to_pylist()
+        if not marks:
+            return
         terms, weights, bias = fit(texts, np.array(marks, float))
         yield pa.RecordBatch.from_arrays(
             [pa.array([None, *terms.tolist()], pa.int64()), pa.array([bias, *weights.tolist()])],
             ["term", "weight"])
 
     sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
-    model = (sample.select("text", "toxic").mapInArrow(features, "terms array<long>, toxic double")
+    model = (sample.select("text", "toxic").mapInArrow(reduce, "terms array<long>, toxic double")
              .repartition(1).mapInArrow(learn, "term long, weight double").collect())
     weights = {r["term"]: r["weight"] for r in model}
-    return weights, weights.pop(None, -9.0)
+    return weights, weights.pop(None, NEVER)
 
 
 def toxicity_scores(docs: DataFrame, model: tuple[dict[int, float], float]) -> DataFrame:
@@ -150,7 +164,7 @@ def toxicity_scores(docs: DataFrame, model: tuple[dict[int, float], float]) -> D
 
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        sums = [sum(weights.get(term(w), 0.0) for w in words_of(text)) for text in texts]
+        sums = [sum(weights.get(f, 0.0) for f in features_of(text)) for text in texts]
         return pd.Series(1 / (1 + np.exp(-np.clip(bias + np.array(sums, float), -500, 500))))
 
     return docs.withColumn("score", score("text"))
