@@ -156,8 +156,9 @@ def similar_links(docs: DataFrame, bands: DataFrame, percent: int, words: int) -
     stars = stored(placed.join(centres, "bucket").where("doc_id != hub").select("hub", "doc_id")
                    .distinct(), "stars")
     involved = stars.select("doc_id").union(stars.select("hub")).distinct()
-    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(involved, "doc_id")
-                   .dropDuplicates(["doc_id"]), "candidate-texts")
+    # Candidates grow with the corpus, so they are never copied to all tasks.
+    texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
+        involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
     sizes = stored(stars.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(
         "blocks")), "star-sizes")
     leaves = stars.join(sizes, "hub").select(
