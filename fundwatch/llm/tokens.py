@@ -8,10 +8,9 @@ words, so each worker encodes a word once and keeps its ids.
 from __future__ import annotations
 
 import string
+from array import array
 from functools import lru_cache
 
-import numpy as np
-
 LONGEST_KEPT = 16
 MOST_KEPT = 700_000
 
@@ -31,9 +30,9 @@ class WordEncoder:
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}  # ids of " word" by word, for words with a visible end
 
-    def _ids(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
+    def _ids(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", e.ids).tobytes() for e in found]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as bytes, four for each id; null encodes like the empty text."""
@@ -41,24 +40,24 @@ class WordEncoder:
             return b""
         known, out = self.known, []
         run, *words = text.split(" ")  # run: text that waits for a place where it may be cut
+        new = [w for w in set(words) if w not in known and _visible(w)]
+        fresh = dict(zip(new, self._ids([" " + w for w in new])))
         for word in words:
             if run is not None:
                 if not _visible(run):
                     run = f"{run} {word}"
                     continue
-                out.append(self._ids(run))
+                out += self._ids([run])
                 run = None
-            ids = known.get(word)
+            ids = known.get(word) or fresh.get(word)
             if ids is None:
-                if not _visible(word):
-                    run = " " + word
-                    continue
-                ids = self._ids(" " + word)
-                if len(word) <= LONGEST_KEPT and len(known) < MOST_KEPT:
-                    known[word] = ids
-            out.append(ids)
+                run = " " + word
+            else:
+                out.append(ids)
         if run is not None:
-            out.append(self._ids(run))
+            out += self._ids([run])
+        if len(known) < MOST_KEPT:
+            known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST_KEPT)
         return b"".join(out)
 
 
