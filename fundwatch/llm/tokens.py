@@ -11,8 +11,7 @@ import string
 from array import array
 from functools import lru_cache
 
-LONGEST_KEPT = 16
-MOST_KEPT = 700_000
+MOST_KEPT = 1_000_000
 
 
 def _visible(text: str) -> bool:
@@ -38,28 +37,31 @@ class WordEncoder:
         """Ids of the whole text as bytes, four for each id; null encodes like the empty text."""
         if not text:
             return b""
-        known, out = self.known, []
-        run, *words = text.split(" ")  # run: text that waits for a place where it may be cut
-        new = [w for w in set(words) if w not in known and _visible(w)]
-        fresh = dict(zip(new, self._ids([" " + w for w in new])))
-        for word in words:
-            if run is not None:
-                if not _visible(run):
-                    run = f"{run} {word}"
-                    continue
-                out += self._ids([run])
-                run = None
-            ids = known.get(word) or fresh.get(word)
-            if ids is None:
-                run = " " + word
-            else:
-                out.append(ids)
-        if run is not None:
-            out += self._ids([run])
-        if len(known) < MOST_KEPT:
-            known.update((w, ids) for w, ids in fresh.items() if len(w) <= LONGEST_KEPT)
+        known = self.known
+        first, *words = text.split(" ")
+        unknown = set(words).difference(known)
+        new = [w for w in unknown if _visible(w)]
+        known.update(zip(new, self._ids([" " + w for w in new])))
+        if _visible(first) and len(new) == len(unknown):
+            out = [*self._ids([first]), *map(known.__getitem__, words)]
+        else:
+            out = self._joined(first, words)
+        if len(known) > MOST_KEPT:
+            for word in new:
+                del known[word]
         return b"".join(out)
 
+    def _joined(self, run: str, words: list[str]) -> list[bytes]:
+        """Ids of a text where some words end in white space or are empty, between two spaces."""
+        out = []
+        for word in words:
+            if not _visible(run):
+                run = f"{run} {word}"  # no safe place to cut
+                continue
+            out += [self.known[run[1:]]] if out and run[1:] in self.known else self._ids([run])
+            run = " " + word
+        return out + self._ids([run])
+
 
 @lru_cache(maxsize=4)
 def encoder(path: str) -> WordEncoder:
