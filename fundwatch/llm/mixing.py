@@ -14,7 +14,6 @@ import zlib
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -160,12 +159,13 @@ def with_rates(docs: DataFrame, rates: Rates) -> DataFrame:
     """
     names = rates.domains.names
 
-    @F.pandas_udf("n_words long, rate double, posterior array<double>")
-    def of(texts: pd.Series) -> pd.DataFrame:
-        rows = [rates.domains.posterior(text) for text in texts]
+    @F.arrow_udf("n_words long, rate double, posterior array<double>")
+    def of(texts: pa.Array) -> pa.Array:
+        rows = [rates.domains.posterior(text) for text in values(texts)]
         shares = np.array([p for _, p in rows]).reshape(-1, len(names))
-        return pd.DataFrame({"n_words": [n for n, _ in rows], "rate": rates.of(shares),
-                             "posterior": list(shares)})
+        return pa.StructArray.from_arrays(
+            [pa.array([n for n, _ in rows], pa.int64()), pa.array(rates.of(shares)),
+             pa.array(shares.tolist(), pa.list_(pa.float64()))], ["n_words", "rate", "posterior"])
 
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
     return (docs.drop("n_words", "rate", "copies", "posterior").withColumn("mix", of("text"))

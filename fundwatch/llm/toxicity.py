@@ -11,7 +11,6 @@ from __future__ import annotations
 import re
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
@@ -162,10 +161,10 @@ def toxicity_scores(docs: DataFrame, model: tuple[dict[int, float], float]) -> D
     """
     weights, bias = model
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        sums = [sum(weights.get(f, 0.0) for f in features_of(text)) for text in texts]
-        return pd.Series(1 / (1 + np.exp(-np.clip(bias + np.array(sums, float), -500, 500))))
+    @F.arrow_udf("double")
+    def score(texts: pa.Array) -> pa.Array:
+        sums = [sum(weights.get(f, 0.0) for f in features_of(text)) for text in values(texts)]
+        return pa.array(1 / (1 + np.exp(-np.clip(bias + np.array(sums, float), -500, 500))))
 
     return docs.withColumn("score", score("text"))
 
