@@ -167,8 +167,9 @@ def with_rates(docs: DataFrame, rates: Rates) -> DataFrame:
             [pa.array([n for n, _ in rows], pa.int64()), pa.array(rates.of(shares)),
              pa.array(shares.tolist(), pa.list_(pa.float64()))], ["n_words", "rate", "posterior"])
 
+    once = of.asNondeterministic()  # or a later filter on copies would classify each text again
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    return (docs.drop("n_words", "rate", "copies", "posterior").withColumn("mix", of("text"))
+    return (docs.drop("n_words", "rate", "copies", "posterior").withColumn("mix", once("text"))
             .select("*", "mix.n_words", "mix.rate", F.floor(F.col("mix.rate") + chance).cast("int")
                     .alias("copies"), F.map_from_arrays(F.array(*map(F.lit, names)),
                                                         "mix.posterior").alias("posterior"))

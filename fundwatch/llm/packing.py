@@ -124,6 +124,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
             settle()
         if rows:
             yield out()
+        encoder.cache_clear()  # later steps share the worker's memory
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, "

@@ -11,7 +11,7 @@ import string
 from array import array
 from functools import lru_cache
 
-MOST_KEPT = 400_000
+MOST_KEPT = 300_000
 
 
 def _visible(text: str) -> bool:
