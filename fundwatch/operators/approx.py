@@ -15,14 +15,15 @@ from fundwatch.operators.feed import SHARE_PRICE
 from fundwatch.operators.quotes import quote_changes_between
 
 
-def approx_daily_fund_counts(feed: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_daily_fund_counts(feed: DataFrame, sketch_bits: int = 14) -> DataFrame:
     """Per quote date: estimated distinct funds with a non-null share price, and exact rows.
 
-    Rows are counted as delivered, repeats and revisions included.
+    Rows are counted as delivered, repeats and revisions included. The sketches keep small sets
+    exactly, so days with few funds are as safe as days with many.
     """
     rows = feed.where((F.col("index_code") == F.lit(SHARE_PRICE)) & F.col("value").isNotNull())
     return rows.groupBy("quote_date").agg(
-        F.approx_count_distinct("fund_id", rsd).cast("double").alias("funds_est"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("fund_id", F.lit(sketch_bits))).cast("double").alias("funds_est"),
         F.count(F.lit(1)).alias("rows"))
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.operators.joins import broadcast_if_small
 from fundwatch.session import checkpoint_dir
 
 
@@ -83,5 +82,5 @@ def fund_identity_groups(accounts: DataFrame) -> DataFrame:
                                              F.col("code").alias("node"),
                                              F.col("label").alias("group_id"))))
     sizes = nodes.groupBy("group_id").agg(F.count(F.lit(1)).alias("group_size"))
-    return nodes.join(broadcast_if_small(sizes), "group_id").select(
+    return nodes.join(sizes, "group_id").select(
         "node_kind", "node", "group_id", "group_size")

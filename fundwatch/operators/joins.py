@@ -22,15 +22,14 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     return F.broadcast(df) if n <= max_rows else df
 
 
-def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, keys_column: str,
-                   max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, keys_column: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``keys[keys_column]``.
 
-    A key listed twice does not repeat rows. The key set is deduplicated and
-    broadcast when small, so a hot key in ``df`` never lands in one task.
+    A key listed twice does not repeat rows. Adaptive execution broadcasts the
+    key set where it proves small, and splits a hot key's partition where it doesn't.
     """
     ids = keys.select(F.col(keys_column).alias(key)).where(F.col(key).isNotNull()).distinct()
-    return df.join(broadcast_if_small(ids, max_rows), key, "left_semi")
+    return df.join(ids, key, "left_semi")
 
 
 def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str],

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from fundwatch.functions.dates import as_date, trailing_month
 from fundwatch.functions.labels import breaches
 from fundwatch.operators.feed import current_feed, share_prices
-from fundwatch.operators.joins import broadcast_if_small
 from fundwatch.operators.quotes import quote_changes, quote_changes_between
 
 # Scale factor of the modified z-score: 0.6745 (x - median) / MAD is comparable
@@ -32,7 +31,7 @@ def change_profiles(changes: DataFrame, accuracy: int = 10000) -> DataFrame:
     med = x.groupBy("fund_id").agg(
         F.count(F.lit(1)).alias("history_days"),
         F.percentile_approx("change_pct", 0.5, accuracy).alias("median_pct"))
-    dev = (x.join(broadcast_if_small(med.select("fund_id", "median_pct")), "fund_id")
+    dev = (x.join(med.select("fund_id", "median_pct"), "fund_id")
            .groupBy("fund_id")
            .agg(F.percentile_approx(F.abs(F.col("change_pct") - F.col("median_pct")), 0.5,
                                     accuracy).alias("mad_pct")))
@@ -55,7 +54,7 @@ def quote_anomalies(feed: DataFrame, as_of, threshold: float = 3.5, min_history:
                                     require_previous=True)
     profiles = change_profiles(history)
     window = quote_changes(feed, as_of)
-    scored = window.join(broadcast_if_small(profiles), "fund_id", "left")
+    scored = window.join(profiles, "fund_id", "left")
     usable = (F.col("history_days") >= min_history) & (F.col("mad_pct") > 0)
     z = F.when(usable & F.col("change_pct").isNotNull(),
                F.lit(MAD_SCALE) * (F.col("change_pct") - F.col("median_pct")) / F.col("mad_pct"))

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.operators.joins import broadcast_if_small, full_outer_join, semi_join_keys
+from fundwatch.operators.joins import full_outer_join, semi_join_keys
 from fundwatch.session import checkpoint_dir
 
 
@@ -224,7 +224,7 @@ def held_fund_valuation(fund_positions: DataFrame, latest: DataFrame) -> DataFra
     prices = latest.select(F.col("fund_id").alias("fund_text"), "quote_date",
                            F.col("value").alias("quote_value"))
     held = fund_positions.withColumn("fund_text", F.col("fundo").cast("string"))
-    joined = held.join(broadcast_if_small(prices), "fund_text", "left")
+    joined = held.join(prices, "fund_text", "left")
     market = (F.col("qtdcotas").cast("double") * F.col("quote_value").cast("double"))
     return joined.select("cd_cliente", "fundo", "qtdcotas", "quote_date", "quote_value",
                          market.alias("market_value"))

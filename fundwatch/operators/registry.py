@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.cleaning import remap_codes
 from fundwatch.functions.labels import currency_label, strip_check_digit
-from fundwatch.operators.joins import broadcast_if_small
 
 # Fund code that the quote system still uses for a fund the registry knows
 # under a newer code: old code -> registry code.
@@ -35,7 +34,7 @@ def fund_codes(register: DataFrame, accounts: DataFrame) -> DataFrame:
     """
     visible = visible_funds(register)
     names = visible.groupBy("tax_id").agg(F.max("fund_name").alias("fund_name"))
-    ids = broadcast_if_small(visible.select("tax_id").distinct())
+    ids = visible.select("tax_id").distinct()
     codes = (accounts.join(ids, "tax_id", "left_semi")
              .groupBy("tax_id").agg(F.max("account_code").alias("code")))
     return names.join(codes, "tax_id").select(
@@ -58,8 +57,6 @@ def fund_registry(register: DataFrame, accounts: DataFrame, distinct: bool = Fal
 def enrich(df: DataFrame, registry: DataFrame, how: str = "inner") -> DataFrame:
     """Add the registry's tax id and name by fund code text (one row per matching pair)."""
     reg = registry.select("fund_id", "tax_id", "fund_name")
-    if how == "inner":
-        reg = broadcast_if_small(reg)
     return df.join(reg, "fund_id", how)
 
 

@@ -57,7 +57,8 @@ def annual_returns(feed: DataFrame, min_year: int = 2020) -> DataFrame:
     joined = a.join(b, ["fund_id", "month"], "left")
     value_a = F.when(F.col("value") == 0, F.lit(ZERO_GUARD)).otherwise(F.col("value"))
     value_a = value_a.cast("decimal(20,8)")
-    ret = ((F.col("value_b") - value_a) / value_a * 100).cast("double")
+    before, after = value_a.cast("double"), F.col("value_b").cast("double")
+    ret = (after - before) / before * 100
     return joined.select(F.col("fund_id").cast("string").alias("fund_id"),
                          F.col("month_end").alias("date_a"), "date_b",
                          value_a.alias("value_a"), "value_b", ret.alias("return_pct"))

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from fundwatch.functions.dates import trailing_month
 from fundwatch.operators.feed import SHARE_PRICE, current_feed
-from fundwatch.operators.joins import broadcast_if_small
 from fundwatch.operators.quotes import changes_from_current, threshold_breaches
 from fundwatch.session import checkpoint_dir
 from fundwatch.sinks.writers import merge_partitions, try_read, write_partitions
@@ -78,8 +77,7 @@ def refresh_latest(batch: DataFrame, merged: DataFrame, current_path: str,
     spark = batch.sparkSession
     series = F.col("index_code") == F.lit(SHARE_PRICE)
     funds = batch.where(series).select(F.col("fund_id").cast("string").alias("fund_id")).distinct()
-    funds = broadcast_if_small(funds)
-    dates = broadcast_if_small(merged.select("quote_date").distinct())
+    dates = merged.select("quote_date").distinct()
     prices = (merged.where(series & F.col("value").isNotNull())
               .select(F.col("fund_id").cast("string").alias("fund_id"), "quote_date", "value")
               .join(funds, "fund_id", "left_semi"))
@@ -113,8 +111,8 @@ def latest_in_window(latest: DataFrame, as_of, months: int = 1) -> DataFrame:
     return latest.where(F.col("quote_date").between(F.lit(start), F.lit(end)))
 
 
-def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3) -> DataFrame:
-    """Recompute the movers of every date a merge could have changed.
+def refresh_movers(batch: DataFrame, current_path: str, movers_path: str, pct=3) -> DataFrame:
+    """Recompute the movers of every date that a merged batch could have changed.
 
     A quote on date d is compared with d - 1, so a batch touching d changes
     the movers of d and d + 1. Those dates' current rows and their previous
@@ -125,9 +123,9 @@ def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3
     stale; readers drop the marker. Dates without movers before or after are
     not written at all.
     """
-    spark = merged.sparkSession
+    spark = batch.sparkSession
     checkpoint_dir(spark)
-    touched = merged.select("quote_date").distinct()
+    touched = batch.select("quote_date").distinct()
     affected = (touched.unionByName(touched.select(F.date_add("quote_date", 1)
                                                    .alias("quote_date")))
                 .distinct().checkpoint())
@@ -135,8 +133,8 @@ def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3
         affected.select(F.date_sub("quote_date", 1).alias("quote_date"))).distinct()
     current = (read_current(spark, current_path)
                .where(F.col("index_code") == F.lit(SHARE_PRICE))
-               .join(broadcast_if_small(needed), "quote_date", "left_semi"))
-    today = current.join(broadcast_if_small(affected), "quote_date", "left_semi")
+               .join(needed, "quote_date", "left_semi"))
+    today = current.join(affected, "quote_date", "left_semi")
     movers = threshold_breaches(changes_from_current(today, current), pct)
     rows = movers.select("fund_id", "value", "prev_value", "change_label",
                          F.col("quote_date").alias("as_of"))
@@ -146,7 +144,7 @@ def refresh_movers(merged: DataFrame, current_path: str, movers_path: str, pct=3
         cleared = spark.createDataFrame([], "as_of date")
     else:
         had = old.select("as_of").distinct().join(
-            broadcast_if_small(affected.select(F.col("quote_date").alias("as_of"))), "as_of",
+            affected.select(F.col("quote_date").alias("as_of")), "as_of",
             "left_semi")
         cleared = had.join(rows.select("as_of").distinct(), "as_of", "left_anti")
     markers = cleared.select(

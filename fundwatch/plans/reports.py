@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.dates import (as_date, display_date, next_business_day,
                                        previous_business_day, run_stamp, trailing_month)
+from fundwatch.functions.labels import currency_label
 from fundwatch.operators import positions as pos
 from fundwatch.operators import quotes as q
 from fundwatch.operators import registry as reg
@@ -77,30 +78,24 @@ class VariationTables:
 
 def variation_message(spark: SparkSession, movers: DataFrame, stale: DataFrame, as_of,
                       pct, run_id: str, template: str = msg.DEFAULT_TEMPLATE) -> DataFrame:
-    """One message row: threshold, as-of date, stale count and digests of the un-joined tables.
-
-    The stale count is carried by its own message line and taken out by the
-    same aggregation that joins the lines, so the row needs no join.
-    """
-    count = stale.agg(F.count(F.lit(1)).alias("stale_count"))
-    count_line = count.select(
-        F.lit(2).alias("part_no"), F.lit(0).alias("line_no"),
-        F.concat(F.lit("<p>"), F.col("stale_count").cast("string"),
-                 F.lit(" funds have stale quotes: their latest quote in the month is older "
-                       "than the two most recent quote dates.</p>")).alias("html"),
-        "stale_count")
-    intro = (f"<p>Funds whose quote moved by at least {pct}% in 24 hours, as of "
-             f"{display_date(as_of)}:</p>")
+    """Lines (run_id, part_no, line_no, html) of the evening message, with every mover and
+    stale fund, also those that the delivered tables lack for want of a registry row."""
+    intro = (f"<p>On {display_date(as_of)} these funds' share prices differed by {pct}% or more "
+             "from those of the calendar day before:</p>")
+    count = stale.agg(F.count(F.lit(1)).alias("n"))
+    note = ("<p>A fund that is listed here but not in the delivered tables has no match in the "
+            "registry; look for it there under another code.</p>")
+    shown = movers.select("fund_id", "quote_date", currency_label("value").alias("value"),
+                          currency_label("prev_value").alias("prev_value"), "change_label")
     parts = (msg.literal_part(spark, 0, intro)
-             .unionByName(msg.digest_part(msg.table_digest(movers, ["fund_id"]), 1))
+             .unionByName(msg.digest_part(msg.table_digest(shown, ["fund_id"]), 1))
+             .unionByName(msg.value_part(count, 2, F.concat(
+                 F.lit("<p>"), F.col("n").cast("string"),
+                 F.lit(" funds have stale quotes: their latest quote in the month is older than "
+                       "the two most recent quote dates.</p>"))))
              .unionByName(msg.digest_part(msg.table_digest(stale, ["quote_date", "fund_id"]), 3))
-             .withColumn("stale_count", F.lit(None).cast("bigint"))
-             .unionByName(count_line))
-    body = msg.join_lines(parts, F.max("stale_count").alias("stale_count"))
-    return msg.fill_template(body, template, keep=["stale_count"]).select(
-        F.lit(run_id).alias("run_id"), F.lit(as_date(as_of)).alias("as_of"),
-        F.lit(str(pct)).alias("threshold"), F.lit(display_date(as_of)).alias("as_of_text"),
-        "stale_count", "html")
+             .unionByName(msg.literal_part(spark, 4, note)))
+    return msg.fill_template(parts, template).select(F.lit(run_id).alias("run_id"), "*")
 
 
 def variation_report(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
@@ -134,7 +129,12 @@ def variation_report(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
         message = variation_message(spark, read_back(spark, f"{run_root}/daily_movers"),
                                     read_back(spark, f"{run_root}/stale_funds"), as_of, pct, run_id,
                                     template)
-        write_history(message, f"{out}/messages")
+        write_history(message, f"{out}/message_lines")
+        stale_count = _written_count(spark, f"{run_root}/stale_funds")
+        write_history(spark.createDataFrame(
+            [(run_id, as_date(as_of), str(pct), display_date(as_of), stale_count)],
+            "run_id string, as_of date, threshold string, as_of_text string, stale_count long"),
+            f"{out}/messages")
         rows = [(n, _written_count(spark, p)) for n, p in (
             ("daily_movers", f"{run_root}/daily_movers"),
             ("stale_funds", f"{run_root}/stale_funds"),
@@ -247,18 +247,19 @@ def table_digest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 
 def report_messages(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
                     template: str = msg.DEFAULT_TEMPLATE) -> DataFrame:
-    """The message of each report: the evening variation message and the morning cover note."""
+    """Lines of each report's message: the evening's movers and stale funds, the morning's cover."""
     v = VariationTables(Tables(spark, root), as_of, pct)
     evening = variation_message(spark, v.daily_movers, v.stale_funds, as_of, pct,
                                 run_id_for(as_of), template).select(
-        F.lit("variation_report").alias("report"), "run_id", "as_of", "html")
+        F.lit("variation_report").alias("report"), "run_id", F.lit(as_date(as_of)).alias("as_of"),
+        "part_no", "line_no", "html")
     morning_id = run_stamp(dt.datetime.combine(next_business_day(as_of), dt.time(6, 55)))
     cover = ("<p>Attached: current fund quotes, fund positions, provisioned dividends, futures "
              "positions, collateral deposited and required, and the unified view of borrowed, "
              "lent and owned securities.</p>")
-    morning = msg.fill_template(msg.join_lines(msg.literal_part(spark, 0, cover)), template).select(
+    morning = msg.fill_template(msg.literal_part(spark, 0, cover), template).select(
         F.lit("position_report").alias("report"), F.lit(morning_id).alias("run_id"),
-        F.lit(as_date(as_of)).alias("as_of"), "html")
+        F.lit(as_date(as_of)).alias("as_of"), "part_no", "line_no", "html")
     return evening.unionByName(morning)
 
 

@@ -20,7 +20,7 @@ RECOMMENDED_CONF = {
 
 OUTPUT_ROOT_CONF = "fundwatch.output.root"
 # Version of the on-disk layout of job outputs; a new layout never reads an older one's files.
-OUTPUT_LAYOUT = "layout-1"
+OUTPUT_LAYOUT = "layout-2"
 
 
 def build_session(master: str | None = None, app_name: str = "fundwatch",

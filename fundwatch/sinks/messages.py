@@ -1,18 +1,17 @@
-"""Report messages: HTML table digests and template filling.
+"""Report messages as lines: HTML tables and template filling.
 
-A digest renders at most ``max_rows`` rows of a report as an HTML table: it
-is a preview for a message body, and the full tables travel in the bundle.
-Lines are built as rows of a DataFrame and joined in one bounded
-aggregation, so no report passes through the driver.
+A message is a DataFrame of lines, ordered by part and line number, which a mailer writes out one
+after another. Every row of a report becomes a line, so no list is cut short and no message has
+to fit into one task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DIGEST_MAX_ROWS = 200
+HEADER, FOOTER = -1, 2 ** 63 - 1
 TEXT_SLOT = "{texto}"
 
 # A plain message frame; callers pass their own branded template with the same slot.
@@ -34,45 +33,32 @@ def _cell(c: str, dtype: T.DataType) -> Column:
                     F.lit("</td>"))
 
 
-def table_digest(df: DataFrame, order_by: list[str], max_rows: int = DIGEST_MAX_ROWS) -> DataFrame:
-    """HTML table lines ``(line_no, html)`` for the first ``max_rows`` rows of ``df``.
+def table_digest(df: DataFrame, order_by: list[str]) -> DataFrame:
+    """HTML table lines ``(line_no, html)`` for every row of ``df``.
 
-    Line 0 is the header, lines 1..n the rows in ``order_by`` order, and the
-    last line closes the table. Cells are centred and escaped.
+    Line numbers ascend in ``order_by`` order, with gaps; the header comes
+    first and the closing line last. Cells are centred and escaped.
     """
     head = "".join(f"<th>{c}</th>" for c in df.columns)
-    top = df.orderBy(*order_by).limit(max_rows)
-    # After the limit the rows sit in one partition, so numbering them adds no exchange.
-    number = F.row_number().over(Window.orderBy(*order_by))
     cells = [_cell(f.name, f.dataType) for f in df.schema.fields]
-    body = top.select(number.alias("line_no"),
-                      F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("html"))
-    spark = df.sparkSession
-    edges = spark.createDataFrame(
-        [(0, f'<table border="1"><thead><tr>{head}</tr></thead><tbody>'),
-         (max_rows + 1, "</tbody></table>")], "line_no int, html string")
-    return edges.unionByName(body.select(F.col("line_no").cast("int"), "html"))
-
-
-def join_lines(parts: DataFrame, *extra: Column) -> DataFrame:
-    """Join ``(part_no, line_no, html)`` rows into one text, in order, in one row.
-
-    ``extra`` aggregates ride along in the same aggregation. Inputs are
-    bounded: literal lines and digests of at most ``DIGEST_MAX_ROWS`` rows.
-    """
-    ordered = F.sort_array(F.collect_list(F.struct("part_no", "line_no", "html")))
-    return parts.agg(F.array_join(F.transform(ordered, lambda x: x["html"]), "").alias("html"),
-                     *extra)
+    # Ids grow with the partitions of a sorted DataFrame and within each.
+    body = df.orderBy(*order_by).select(
+        F.monotonically_increasing_id().alias("line_no"),
+        F.concat(F.lit("<tr>"), *cells, F.lit("</tr>")).alias("html"))
+    edges = df.sparkSession.createDataFrame(
+        [(HEADER, f'<table border="1"><thead><tr>{head}</tr></thead><tbody>'),
+         (FOOTER, "</tbody></table>")], "line_no long, html string")
+    return edges.unionByName(body)
 
 
 def literal_part(spark: SparkSession, part_no: int, html: str) -> DataFrame:
     """One fixed message line."""
-    return spark.createDataFrame([(part_no, 0, html)], "part_no int, line_no int, html string")
+    return spark.createDataFrame([(part_no, 0, html)], "part_no int, line_no long, html string")
 
 
 def value_part(one_row: DataFrame, part_no: int, html: Column) -> DataFrame:
     """One message line computed from a one-row DataFrame (e.g. a count)."""
-    return one_row.select(F.lit(part_no).alias("part_no"), F.lit(0).alias("line_no"),
+    return one_row.select(F.lit(part_no).alias("part_no"), F.lit(0).cast("long").alias("line_no"),
                           html.alias("html"))
 
 
@@ -81,8 +67,9 @@ def digest_part(digest: DataFrame, part_no: int) -> DataFrame:
     return digest.select(F.lit(part_no).alias("part_no"), "line_no", "html")
 
 
-def fill_template(body: DataFrame, template: str = DEFAULT_TEMPLATE,
-                  keep: list[str] | None = None) -> DataFrame:
-    """Place the one-row ``html`` body into the template's text slot, keeping ``keep`` columns."""
-    return body.select(*(keep or []),
-                       F.replace(F.lit(template), F.lit(TEXT_SLOT), F.col("html")).alias("html"))
+def fill_template(lines: DataFrame, template: str = DEFAULT_TEMPLATE) -> DataFrame:
+    """``lines`` between what the template has before and after its text slot."""
+    before, after = template.split(TEXT_SLOT)
+    spark = lines.sparkSession
+    return (literal_part(spark, -1, before).unionByName(lines)
+            .unionByName(literal_part(spark, 1_000, after)))

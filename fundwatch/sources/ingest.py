@@ -40,13 +40,14 @@ def ingest_quotes(spark: SparkSession, source: str, out: str) -> DataFrame:
 
     Accepted rows merge into ``out/quotes`` partitioned by ``quote_date``:
     exact repeats collapse, revisions stay as separate rows, and a rerun over
-    the same files adds nothing. Rejected rows go to ``out/quarantine``.
+    the same files adds nothing. Rejected rows go to ``out/quarantine``,
+    partitioned by reason, which is never null.
     Returns the curated history.
     """
     feed = bind(spark.read.parquet(source), QUOTE_FEED)
     checked = quote_rejections(feed)
     bad = checked.where(F.col("reason").isNotNull())
-    merge_partitions(bad, f"{out}/quarantine", "quote_date", lambda df: df.distinct(),
+    merge_partitions(bad, f"{out}/quarantine", "reason", lambda df: df.distinct(),
                      _with_reason(QUOTE_FEED))
     good = checked.where(F.col("reason").isNull()).drop("reason")
     merge_partitions(good, f"{out}/quotes", "quote_date", lambda df: df.distinct(),

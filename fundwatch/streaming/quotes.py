@@ -60,5 +60,5 @@ def stream_movers(stream: DataFrame, current_path: str, movers_path: str, checkp
     """Keep the movers of every quote date current, late and revised rows included."""
     def handle(batch: DataFrame, _batch_id: int) -> None:
         merged = upsert_quotes(batch, current_path)
-        refresh_movers(merged, current_path, movers_path, pct)
+        refresh_movers(batch, current_path, movers_path, pct)
     return _run(stream, handle, checkpoint, available_now)
