@@ -1,27 +1,10 @@
-"""Join helpers that keep large inputs safe from skew and unchecked broadcasts."""
+"""Join helpers that keep large inputs safe from skew."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest row count a side may have to be shipped whole to every executor.
-# Sides joined this way are narrow key sets or dimension rows.
-BROADCAST_MAX_ROWS = 1_000_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint ``df`` for broadcast only when a bounded count proves it small.
-
-    ``limit(max_rows + 1).count()`` stops after ``max_rows + 1`` rows, so the
-    check itself stays cheap on a large input. Beyond the bound the join is
-    left to the planner: a shuffle join whose skewed partitions adaptive
-    execution splits.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, keys_column: str) -> DataFrame:
     """Rows of ``df`` whose ``key`` appears in ``keys[keys_column]``.
 
@@ -32,36 +15,7 @@ def semi_join_keys(df: DataFrame, keys: DataFrame, key: str, keys_column: str) -
     return df.join(ids, key, "left_semi")
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, keys: list[str],
-                     splits: DataFrame, partitions: int | None = None) -> DataFrame:
-    """``left LEFT JOIN right`` on ``keys`` with each key's output spread over several tasks.
-
-    ``splits`` gives, per key, how many tasks its output should use (keys
-    absent from it use one). Each left row goes to one bucket chosen by a
-    hash of its values, so the choice is the same when a task is retried;
-    each right row is copied to every bucket of its key. The left side is
-    then hash-partitioned by (key, bucket) into ``partitions`` partitions
-    (default: the cluster's parallelism). A fixed partition count is used
-    because adaptive execution sizes partitions by input bytes: it would
-    merge a key's few input rows back into one task although they multiply
-    into millions of output rows. A small right side is broadcast, so each
-    left row finds its matches in a hash table rather than a sort-merge
-    buffer that spills when a key repeats.
-    """
-    spark = left.sparkSession
-    n = partitions or spark.sparkContext.defaultParallelism
-    s = broadcast_if_small(splits.select(*keys, F.col("splits").cast("int").alias("splits")))
-    bucket_of = F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]),
-                       F.coalesce(F.col("splits"), F.lit(1)))
-    l = left.join(s, keys, "left").withColumn("bucket", bucket_of.cast("int")).drop("splits")
-    buckets = F.sequence(F.lit(0), F.coalesce(F.col("splits"), F.lit(1)) - 1)
-    r = right.join(s, keys, "left").withColumn("bucket", F.explode(buckets)).drop("splits")
-    l = l.repartition(n, *[F.col(k) for k in keys], F.col("bucket"))
-    return l.join(broadcast_if_small(r), [*keys, "bucket"], "left").drop("bucket")
-
-
-def full_outer_join(left: DataFrame, right: DataFrame, keys: list[str],
-                    splits: DataFrame | None = None, partitions: int | None = None) -> DataFrame:
+def full_outer_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
     """Full outer equi-join on ``keys``, joined by name so each key appears once.
 
     Written as ``left LEFT JOIN right`` plus the ``right`` rows whose key
@@ -69,13 +23,8 @@ def full_outer_join(left: DataFrame, right: DataFrame, keys: list[str],
     streamed side of a left outer join but not of a full outer join, so the
     side with hot keys goes on the left. The anti join reads only the
     deduplicated keys of ``left``, which partial aggregation keeps small.
-    With ``splits`` (see :func:`salted_left_join`) keys with a large output
-    are spread over several tasks.
     """
     left_keys = left.select(*keys).distinct()
-    if splits is None:
-        matched = left.join(right, keys, "left")
-    else:
-        matched = salted_left_join(left, right, keys, splits, partitions)
+    matched = left.join(right, keys, "left")
     only_right = right.join(left_keys, keys, "left_anti")
     return matched.unionByName(only_right, allowMissingColumns=True)

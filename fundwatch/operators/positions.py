@@ -75,9 +75,7 @@ def project(book: DataFrame, spec: Extract) -> DataFrame:
 def extract(book: DataFrame, spec: Extract, watchlist: DataFrame | None) -> DataFrame:
     """Rows of watched clients, columns renamed; repeated book rows stay.
 
-    The watch list is deduplicated and broadcast when small, so a listed
-    client never repeats rows and a client holding a large share of the
-    book is filtered where it is read, with no shuffle.
+    The watch list is deduplicated, so a client listed twice never repeats rows.
     """
     rows = book if watchlist is None else semi_join_keys(book, watchlist, spec.key, "client_id")
     return project(rows, spec)
@@ -89,38 +87,55 @@ UNIFIED_COLUMNS = (["cod_cli"] + BORROWED.output_columns[1:] + LENT.output_colum
 
 # Output rows one task should produce when a client's rows multiply in a join.
 ROWS_PER_TASK = 1_000_000
+# Rows that a client's share of one book may bring to one block of the join.
+BLOCK_ROWS = 100
 
+UNIFIED_BOOKS = ("borrowed", "lent", "equity")
 
-def _splits(counts: DataFrame, keys: list[str], streamed: str, product) -> DataFrame:
-    """Tasks per key: ``ROWS_PER_TASK`` output rows each, at most one per streamed row."""
-    n = F.least(F.col(streamed), F.ceil(product / F.lit(ROWS_PER_TASK)))
-    return counts.where(F.col(streamed) > 0).select(
-        *keys, F.greatest(n, F.lit(1)).cast("int").alias("splits"))
+
+def _in_blocks(rows: DataFrame, book: str, counts: DataFrame, tasks: int) -> DataFrame:
+    """``rows`` of one book, each in one block of its own book and copied to all of the others'.
+
+    A client without rows in the book gets one row of nulls, so that inner joins keep it.
+    """
+    blocks = counts.select("cod_cli", f"{book}_rows", *[
+        F.greatest(F.ceil(F.col(f"{b}_rows") / BLOCK_ROWS), F.lit(1)).cast("int").alias(f"{b}_block")
+        for b in UNIFIED_BOOKS])
+    own = F.pmod(F.xxhash64(*[F.col(c) for c in rows.columns]), F.col(f"{book}_block"))
+    placed = rows.join(blocks.drop(f"{book}_rows"), "cod_cli").withColumn(
+        f"{book}_block", own.cast("int"))
+    absent = (blocks.where(F.col(f"{book}_rows") == 0).drop(f"{book}_rows")
+              .withColumn(f"{book}_block", F.explode(F.sequence(F.lit(0), F.col(f"{book}_block") - 1))))
+    placed = placed.unionByName(absent, allowMissingColumns=True)
+    for other in UNIFIED_BOOKS:
+        if other != book:
+            placed = placed.withColumn(
+                f"{other}_block", F.explode(F.sequence(F.lit(0), F.col(f"{other}_block") - 1)))
+    # A set number of partitions: adaptive execution sizes them by input bytes and would merge
+    # few rows into one task although they multiply into millions.
+    return placed.repartition(tasks, "cod_cli", *[f"{b}_block" for b in UNIFIED_BOOKS])
 
 
 def unified_positions(borrowed: DataFrame, lent: DataFrame, equities: DataFrame) -> DataFrame:
     """Borrowed, lent and owned rows side by side, full outer joined on client only.
 
     A client with a, b and c rows yields max(a,1)*max(b,1)*max(c,1) rows, so
-    sums over the result overcount. The equity book, where a custody client
-    may hold a large share of rows, is the streamed side of both joins. The
-    per-client counts (:func:`unified_fanout`) size each client's share of
-    tasks, so one client with millions of combined rows is produced in
-    parallel.
+    sums over the result overcount. Client ids are never null. Each book's rows of a client are
+    cut into blocks of about ``BLOCK_ROWS``, and every combination of blocks is joined on its
+    own, so a client whose rows multiply into millions is produced by many tasks, whichever
+    book holds its rows, while the copied input stays about a hundredth of the output.
     """
-    # Per-client counts are small and feed three decisions; materialise them once.
+    # Per-client counts are small and feed every side; materialise them once.
     checkpoint_dir(equities.sparkSession)
     counts = unified_fanout(borrowed, lent, equities).checkpoint()
     total = counts.agg(F.sum("unified_rows")).first()[0] or 0
-    tasks = max(equities.sparkSession.sparkContext.defaultParallelism,
+    # Several tasks per core, so that blocks falling unevenly into tasks still fill all cores.
+    tasks = max(3 * equities.sparkSession.sparkContext.defaultParallelism,
                 -(-total // ROWS_PER_TASK))
-    one = F.lit(1)
-    lending_splits = _splits(counts, ["cod_cli"], "lent_rows",
-                             F.greatest("lent_rows", one) * F.greatest("borrowed_rows", one))
-    final_splits = _splits(counts, ["cod_cli"], "equity_rows", F.col("unified_rows"))
-    lending = full_outer_join(lent, borrowed, ["cod_cli"], lending_splits, tasks)
-    return full_outer_join(equities, lending, ["cod_cli"], final_splits, tasks).select(
-        *UNIFIED_COLUMNS)
+    keys = ["cod_cli", *[f"{b}_block" for b in UNIFIED_BOOKS]]
+    b, s, e = (_in_blocks(df, book, counts, tasks)
+               for df, book in zip((borrowed, lent, equities), UNIFIED_BOOKS))
+    return e.join(b.join(s, keys), keys).select(*UNIFIED_COLUMNS)
 
 
 BY_ISIN_COLUMNS = (["cod_cli", "cod_isin"]
@@ -228,3 +243,39 @@ def held_fund_valuation(fund_positions: DataFrame, latest: DataFrame) -> DataFra
     market = (F.col("qtdcotas").cast("double") * F.col("quote_value").cast("double"))
     return joined.select("cd_cliente", "fundo", "qtdcotas", "quote_date", "quote_value",
                          market.alias("market_value"))
+
+
+# Per book: client key, instrument, quantity and amount of a ledger line.
+LEDGER_BOOKS = {
+    "equity": ("equity_pos", "cod_cli", "cod_isin", "qtde_tot", None),
+    "dividend": ("dividend_pos", "cod_cli", "cod_isin", "qtde_prov", "val_prov"),
+    "futures": ("futures_pos", "cd_cliente", "concat(cd_commod, cd_serie)", "qt_posatu",
+                "vl_ajupos"),
+    "fund": ("fund_pos", "codigo", "codigofundosinacor", "qtdcotas", "valorcorrigido"),
+    "pledged": ("pledged_asset", "cod", "ativo", "quantidade", "valor"),
+    "lent": ("lent_pos", "cod_cli", "cod_isin", "qtde_acoe", "val_brut"),
+    "borrowed": ("borrowed_pos", "cod_cli", "cod_isin", "qtde_acoe_orig", "val_brut"),
+}
+
+
+def client_ledger(books: dict[str, DataFrame], watchlist: DataFrame) -> DataFrame:
+    """One row per client, book and instrument, with exact sums and the number of book rows.
+
+    The books are stacked and summed in one aggregation, which combines before the shuffle, so a
+    client holding a large share of a book is reduced where it is read. Short positions stay
+    negative.
+    """
+    lines = None
+    for name, (book, client, instrument, quantity, amount) in LEDGER_BOOKS.items():
+        part = books[book].select(
+            F.col(client).alias("client_id"), F.lit(name).alias("book"),
+            F.expr(instrument).cast("string").alias("instrument"),
+            F.col(quantity).cast("decimal(28,8)").alias("quantity"),
+            (F.col(amount) if amount else F.lit(None)).cast("decimal(28,2)").alias("amount"))
+        lines = part if lines is None else lines.unionByName(part)
+    sums = lines.groupBy("client_id", "book", "instrument").agg(
+        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"),
+        F.count(F.lit(1)).alias("row_count"))
+    watched = watchlist.select("client_id", F.lit(True).alias("watched")).distinct()
+    return sums.join(watched, "client_id", "left").withColumn(
+        "watched", F.coalesce("watched", F.lit(False)))

@@ -8,6 +8,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fundwatch.functions.cleaning import remap_codes
 from fundwatch.functions.dates import is_weekday
 from fundwatch.operators.feed import current_feed, share_prices
 
@@ -15,6 +16,26 @@ from fundwatch.operators.feed import current_feed, share_prices
 ZERO_GUARD = Decimal("0.00001")
 
 
+def of_funds(feed: DataFrame, fund_ids: list[str] | DataFrame | None,
+             mapping: dict[str, str] | None = None) -> DataFrame:
+    """Feed rows of the chosen fund codes: a list, a one-column DataFrame, or None for all.
+
+    ``mapping`` leads from the code under which a fund is quoted to its registry code; choosing
+    the latter selects both. A list is compared in the scan, a DataFrame joined.
+    """
+    if fund_ids is None:
+        return feed
+    quoted_as = {new: old for old, new in (mapping or {}).items()}
+    if isinstance(fund_ids, DataFrame):
+        ids = fund_ids.select(F.col(fund_ids.columns[0]).cast("string").alias("code"))
+        ids = ids.unionByName(remap_codes(ids, "code", quoted_as))
+        wanted = ids.select(F.expr("try_cast(code AS bigint)").alias("fund_id")).distinct()
+        return feed.join(wanted, "fund_id", "left_semi")
+    codes = {str(i) for i in fund_ids}
+    codes |= {quoted_as[c] for c in codes if c in quoted_as}
+    return feed.where(F.col("fund_id").isin(*sorted(int(c) for c in codes if c.isdecimal())))
+
+
 def monthly_last_quotes(feed: DataFrame, min_year: int = 2020) -> DataFrame:
     """Per fund and calendar month since ``min_year``: the last quote of any day and
     the last quote of a weekday, each as a (quote_date, value) struct.

@@ -100,6 +100,13 @@ def fund_holder_totals(spark: SparkSession, root: str) -> DataFrame:
     return pos.fund_holder_totals(Tables(spark, root).fund_pos)
 
 
+def client_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """What each client owns, is owed, lends, borrows and pledges, one row per instrument."""
+    t = Tables(spark, root)
+    return pos.client_ledger({book: t[book] for book, *_ in pos.LEDGER_BOOKS.values()},
+                             t.watch_list)
+
+
 def held_fund_valuation(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Watched fund holdings valued at the latest share price of each fund."""
     t = Tables(spark, root)
@@ -245,3 +252,20 @@ SELECT f.codigo AS cd_cliente, f.codigofundosinacor AS fundo, f.qtdcotas, m.quot
        CAST(f.qtdcotas AS DOUBLE) * CAST(m.value AS DOUBLE) AS market_value
 FROM fund_pos f LEFT JOIN mapped m ON CAST(f.codigofundosinacor AS VARCHAR) = m.fund_id
 WHERE f.codigo {_WATCHED}"""
+
+CLIENT_LEDGER_SQL = """
+WITH lines AS (
+  SELECT cod_cli AS client_id, 'equity' AS book, cod_isin AS instrument, qtde_tot AS quantity,
+         NULL AS amount FROM equity_pos
+  UNION ALL SELECT cod_cli, 'dividend', cod_isin, qtde_prov, val_prov FROM dividend_pos
+  UNION ALL SELECT cd_cliente, 'futures', cd_commod || cd_serie, qt_posatu, vl_ajupos
+            FROM futures_pos
+  UNION ALL SELECT codigo, 'fund', CAST(codigofundosinacor AS VARCHAR), qtdcotas, valorcorrigido
+            FROM fund_pos
+  UNION ALL SELECT cod, 'pledged', ativo, quantidade, valor FROM pledged_asset
+  UNION ALL SELECT cod_cli, 'lent', cod_isin, qtde_acoe, val_brut FROM lent_pos
+  UNION ALL SELECT cod_cli, 'borrowed', cod_isin, qtde_acoe_orig, val_brut FROM borrowed_pos)
+SELECT client_id, book, instrument, CAST(sum(quantity) AS DECIMAL(38, 8)) AS quantity,
+       CAST(sum(amount) AS DECIMAL(38, 2)) AS amount, count(*) AS row_count,
+       client_id IN (SELECT client_id FROM watch_list) AS watched
+FROM lines GROUP BY client_id, book, instrument"""

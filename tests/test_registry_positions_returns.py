@@ -6,13 +6,17 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from fundwatch.functions.labels import currency_label
 from fundwatch.operators import positions as pos
 from fundwatch.operators import registry as reg
 from fundwatch.operators import returns as ret
+from fundwatch.plans import returns as returns_plans
 from fundwatch.sources.schemas import (ALL_TABLES, BORROWED_POS, EQUITY_POS, FUND_ACCOUNT,
                                        FUND_REGISTER, LENT_POS, QUOTE_FEED, WATCH_LIST)
+from tests.conftest import data_root
+
 
 
 def register(spark, rows):
@@ -108,6 +112,31 @@ def test_unified_fanout_counts(spark):
     assert fan == per_client
 
 
+def test_unified_rows_of_one_client_spread_over_tasks(spark):
+    """Two lending books of 1,500 rows and one equity row multiply into 2.25 million rows."""
+    b = pos.project(_borrowed(spark, [1] * 1500), pos.BORROWED)
+    s = pos.project(_lent(spark, [1] * 1500), pos.LENT)
+    e = pos.project(_equity(spark, [1]), pos.EQUITY)
+    sizes = [r["count"] for r in pos.unified_positions(b, s, e).groupBy(
+        F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 1500 * 1500
+    assert max(sizes) <= sum(sizes) / 4
+
+
+def test_chosen_funds_are_filtered_in_the_scan(spark):
+    root = data_root("sf0.01")
+    every = returns_plans.annual_returns(spark, root)
+    ids = sorted(r.fund_id for r in every.select("fund_id").distinct().collect())[:3]
+    chosen = returns_plans.chosen_fund_returns(spark, root, [*ids, ids[0], "no fund"])
+    want = every.where(F.col("fund_id").isin(ids))
+    assert sorted(map(str, chosen.collect())) == sorted(map(str, want.collect()))
+    plan = chosen._jdf.queryExecution().toString()
+    assert f"In(fund_id, [{','.join(sorted(ids, key=int))}])" in plan
+    assert returns_plans.chosen_fund_returns(spark, root, []).count() == 0
+    assert {r.fund_id for r in returns_plans.chosen_fund_returns(spark, root, ["10007"])
+            .collect()} == {"9001"}
+
+
 def test_watch_list_repeat_does_not_repeat_rows(spark):
     watch = spark.createDataFrame([(1, dt.date(2024, 1, 1)), (1, dt.date(2024, 1, 2))],
                                   WATCH_LIST.schema)
