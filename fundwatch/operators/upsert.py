@@ -19,7 +19,8 @@ from fundwatch.functions.dates import trailing_month
 from fundwatch.operators.feed import SHARE_PRICE, current_feed
 from fundwatch.operators.quotes import changes_from_current, threshold_breaches
 from fundwatch.session import checkpoint_dir
-from fundwatch.sinks.writers import merge_partitions, try_read, write_partitions
+from fundwatch.sinks.writers import (finish_replacing, merge_partitions, replace_rows, try_read,
+                                     write_partitions)
 from fundwatch.sources.schemas import PRICE, QUOTE_FEED
 
 LATEST_SCHEMA = T.StructType([T.StructField("fund_id", T.StringType(), True),
@@ -81,6 +82,7 @@ def refresh_latest(batch: DataFrame, merged: DataFrame, current_path: str,
     prices = (merged.where(series & F.col("value").isNotNull())
               .select(F.col("fund_id").cast("string").alias("fund_id"), "quote_date", "value")
               .join(funds, "fund_id", "left_semi"))
+    finish_replacing(spark, latest_path, LATEST_SCHEMA)
     old = try_read(spark, latest_path, LATEST_SCHEMA)
     if old is None:
         old = spark.createDataFrame([], LATEST_SCHEMA)
@@ -96,9 +98,8 @@ def refresh_latest(batch: DataFrame, merged: DataFrame, current_path: str,
                .select(F.col("fund_id").cast("string").alias("fund_id"), "quote_date", "value")
                .join(lost, "fund_id", "left_semi"))
     fresh = best.join(lost, "fund_id", "left_anti").unionByName(_latest(history))
-    updated = old.join(funds, "fund_id", "left_anti").unionByName(fresh).checkpoint()
-    updated.write.mode("overwrite").parquet(latest_path)
-    return updated
+    updated = old.join(funds, "fund_id", "left_anti").unionByName(fresh)
+    return replace_rows(updated, latest_path)
 
 
 def latest_in_window(latest: DataFrame, as_of, months: int = 1) -> DataFrame:

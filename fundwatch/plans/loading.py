@@ -1,7 +1,8 @@
 """Loading jobs: ingest with quarantine, keyed upserts and their streaming forms.
 
-Outputs go under the job's output folder (see ``fundwatch.session.job_output``),
-keyed by the input root, and each job returns the table it maintains.
+``out`` names the folder of the tables a job maintains: runs given the same one add to it, and a
+stream resumes where it stopped. Without it a run starts from nothing in a folder of its own, so it
+answers from the present input alone. Each job returns the table it maintains.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.operators import upsert
 from fundwatch.plans.quotes import CURRENT_FEED_SQL
-from fundwatch.session import job_output
+from fundwatch.session import new_output
 from fundwatch.sinks.writers import read_back
 from fundwatch.sources import ingest
 from fundwatch.sources.readers import Tables, table_path
@@ -20,48 +21,48 @@ from fundwatch.streaming import quotes as streams
 FEED_FILES = "quote_feed*.parquet"
 
 
-def quote_ingest(spark: SparkSession, root: str) -> DataFrame:
+def quote_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Curated quote history from the delivered feed, rejected rows quarantined."""
     return ingest.ingest_quotes(spark, table_path(root, QUOTE_FEED),
-                                job_output(spark, "quote_ingest", root))
+                                out or new_output(spark, "quote_ingest"))
 
 
-def registry_ingest(spark: SparkSession, root: str) -> DataFrame:
+def registry_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Loaded and rejected row counts of the fund and account registers."""
-    return ingest.ingest_registry(spark, root, job_output(spark, "registry_ingest", root))
+    return ingest.ingest_registry(spark, root, out or new_output(spark, "registry_ingest"))
 
 
-def book_ingest(spark: SparkSession, root: str) -> DataFrame:
+def book_ingest(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Row counts of the eight position books written as one snapshot."""
-    return ingest.ingest_books(spark, root, job_output(spark, "book_ingest", root))
+    return ingest.ingest_books(spark, root, out or new_output(spark, "book_ingest"))
 
 
-def quote_upsert(spark: SparkSession, root: str) -> DataFrame:
+def quote_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current quote table after merging the whole feed into it."""
-    out = job_output(spark, "quote_upsert", root)
+    out = out or new_output(spark, "quote_upsert")
     upsert.upsert_quotes(Tables(spark, root).quote_feed, f"{out}/current")
     return upsert.read_current(spark, f"{out}/current")
 
 
-def stream_quote_upsert(spark: SparkSession, root: str) -> DataFrame:
+def stream_quote_upsert(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """The current quote table maintained by the streaming upsert over the feed files."""
-    out = job_output(spark, "stream_quote_upsert", root)
+    out = out or new_output(spark, "stream_quote_upsert")
     streams.stream_quote_upsert(streams.quote_stream(spark, root, FEED_FILES),
                                 f"{out}/current", f"{out}/_checkpoint")
     return upsert.read_current(spark, f"{out}/current")
 
 
-def stream_latest_quotes(spark: SparkSession, root: str) -> DataFrame:
+def stream_latest_quotes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Each fund's latest share price, maintained incrementally over the feed files."""
-    out = job_output(spark, "stream_latest_quotes", root)
+    out = out or new_output(spark, "stream_latest_quotes")
     streams.stream_latest_quotes(streams.quote_stream(spark, root, FEED_FILES),
                                  f"{out}/current", f"{out}/latest", f"{out}/_checkpoint")
     return read_back(spark, f"{out}/latest", upsert.LATEST_SCHEMA)
 
 
-def stream_movers(spark: SparkSession, root: str) -> DataFrame:
+def stream_movers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Movers of every quote date, maintained incrementally over the feed files."""
-    out = job_output(spark, "stream_movers", root)
+    out = out or new_output(spark, "stream_movers")
     streams.stream_movers(streams.quote_stream(spark, root, FEED_FILES),
                           f"{out}/current", f"{out}/movers", f"{out}/_checkpoint")
     return upsert.read_movers(spark, f"{out}/movers")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,8 @@ def build_session(master: str | None = None, app_name: str = "fundwatch",
                   extra: dict[str, str] | None = None) -> SparkSession:
     """Create or reuse a session with the recommended settings applied."""
     builder = SparkSession.builder.appName(app_name)
+    # Checkpoint files go once the frames that need them do.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if master:
         builder = builder.master(master)
     for key, value in {**RECOMMENDED_CONF, **(extra or {})}.items():
@@ -92,3 +95,8 @@ def job_output(spark: SparkSession, job: str, source_root: str) -> str:
     """
     digest = hashlib.sha1(source_root.rstrip("/").encode()).hexdigest()[:12]
     return f"{output_root(spark)}/{job}/{OUTPUT_LAYOUT}/{digest}"
+
+
+def new_output(spark: SparkSession, job: str) -> str:
+    """A folder that no run of ``job`` has used, for a run that names no lasting output."""
+    return f"{output_root(spark)}/{job}/run-{uuid.uuid4().hex}"

@@ -26,7 +26,14 @@ def quote_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):
-    writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+    def handle_once_read(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            handler(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(handle_once_read).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(
         processingTime="1 minute")
     query = writer.start()

@@ -13,6 +13,7 @@ from fundwatch.operators import quotes as quotes_ops
 from fundwatch.operators import upsert
 from fundwatch.plans import loading, reports
 from fundwatch.plans import quotes as quotes_plans
+from fundwatch.sinks import writers
 from fundwatch.sinks.writers import read_back, read_bundle, write_bundle, write_history
 from fundwatch.sources.readers import SchemaMismatch, read_table
 from fundwatch.streaming import quotes as streams
@@ -149,10 +150,10 @@ def test_streams_survive_restart_and_equal_batch(spark, scratch_dir, job):
                          loading.STREAM_MOVERS_SQL, root)
 
 
-def test_ingest_rerun_adds_no_rows(spark):
+def test_ingest_rerun_adds_no_rows(spark, scratch_dir):
     root = data_root("sf0.001")
-    first = loading.quote_ingest(spark, root).count()
-    assert loading.quote_ingest(spark, root).count() == first
+    first = loading.quote_ingest(spark, root, scratch_dir).count()
+    assert loading.quote_ingest(spark, root, scratch_dir).count() == first
 
 
 def test_windowed_stream_latest_equals_batch_latest(spark, scratch_dir):
@@ -174,3 +175,50 @@ def test_run_date_gives_previous_business_day(spark):
               .collect()}
     by_date = {tuple(r) for r in quotes_plans.daily_movers(spark, root).collect()}
     assert by_run == by_date
+
+
+def test_stop_while_exchanging_a_table_loses_no_rows(spark, scratch_dir, monkeypatch):
+    """Old files are gone and most of the new ones not yet there: a replay restores all rows."""
+    root = data_root("sf0.001")
+    feed = read_table(spark, root, "quote_feed")
+    current, latest = f"{scratch_dir}/current", f"{scratch_dir}/latest"
+    cut = F.lit("2024-06-20").cast("timestamp")
+    early, late = feed.where(F.col("received_at") < cut), feed.where(F.col("received_at") >= cut)
+
+    def deliver(batch):
+        upsert.refresh_latest(batch, upsert.upsert_quotes(batch, current), current, latest)
+
+    deliver(early)
+    exchange = writers._exchange
+    for lost in (current, latest):
+        def stop(rows, path, partition_column, lost=lost):
+            if path != lost:
+                return exchange(rows, path, partition_column)
+            few = rows.dropDuplicates([partition_column]) if partition_column else rows.limit(1)
+            exchange(few, path, partition_column)
+            raise InterruptedError
+
+        monkeypatch.setattr(writers, "_exchange", stop)
+        with pytest.raises(InterruptedError):
+            deliver(late)
+        monkeypatch.setattr(writers, "_exchange", exchange)
+        deliver(late)
+        assert_same_rows(upsert.read_current(spark, current), loading.QUOTE_UPSERT_SQL, root)
+        assert_same_rows(read_back(spark, latest, upsert.LATEST_SCHEMA),
+                         loading.STREAM_LATEST_QUOTES_SQL, root)
+
+
+@pytest.mark.parametrize("job", [loading.quote_ingest, loading.quote_upsert,
+                                 loading.stream_quote_upsert, loading.stream_latest_quotes,
+                                 loading.stream_movers])
+def test_loading_answers_from_the_present_input(spark, scratch_dir, job):
+    table = pq.read_table(f"{data_root('sf0.001')}/quote_feed.parquet")
+    path = f"{scratch_dir}/quote_feed.parquet"
+    pq.write_table(table.slice(0, 400), path)
+    job(spark, scratch_dir).count()
+    pq.write_table(table.slice(400, 50), path)
+    funds = {str(f) for f in table.slice(400, 50)["fund_id"].to_pylist()}
+    days = set(table.slice(400, 50)["quote_date"].to_pylist())
+    rows = job(spark, scratch_dir).collect()
+    assert len(rows) <= 50 and {str(r.fund_id) for r in rows} <= funds
+    assert {r["as_of"] if "as_of" in r else r["quote_date"] for r in rows} <= days
