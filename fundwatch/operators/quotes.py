@@ -162,23 +162,23 @@ def latest_dates_by_day(feed: DataFrame, start, end, months: int = 1) -> DataFra
     """For every weekday d in ``[start, end]``, each fund's latest non-null quote date
     within ``[add_months(d, -months), d]``.
 
-    Each quote date q can be the latest only for days d with q <= d and
-    add_months(d, -months) <= q, i.e. at most about a month after q, so every
-    quote is expanded to its candidate days and the newest quote per (day,
-    fund) kept. The aggregate combines map-side; no per-fund sort is needed.
+    A quote is the latest from its own date to the day before the fund's next
+    one, and for at most about a month, so it is expanded to just those days.
     """
     start, end = as_date(start), as_date(end)
     window_start, _ = trailing_month(start, months)
     cur = current_feed(share_prices(feed, window_start, end)).where(F.col("value").isNotNull())
     reach = 31 * months + 1
     first = F.greatest(F.col("quote_date"), F.lit(start))
-    last = F.least(F.date_add("quote_date", reach), F.lit(end))
+    following = F.lead("quote_date").over(Window.partitionBy("fund_id").orderBy("quote_date"))
+    cur = cur.withColumn("until", F.date_sub(following, 1))
+    # ``least`` skips the null of a fund's last quote.
+    last = F.least(F.date_add("quote_date", reach), F.lit(end), F.col("until"))
     days = cur.where(first <= last).select(
         "fund_id", "quote_date",
         F.explode(F.sequence(first, last)).alias("as_of"))
-    days = days.where(is_weekday("as_of") &
+    return days.where(is_weekday("as_of") &
                       (F.add_months("as_of", -months) <= F.col("quote_date")))
-    return days.groupBy("as_of", "fund_id").agg(F.max("quote_date").alias("quote_date"))
 
 
 def stale_funds_range(feed: DataFrame, start, end, fresh: int = 2,
@@ -215,3 +215,39 @@ def quote_revisions(feed: DataFrame) -> DataFrame:
     return per_key.where(F.col("distinct_values") >= 2).select(
         *key, F.col("deliveries").cast("bigint").alias("deliveries"), "distinct_values",
         "first_received_at", "last_received_at", F.col("w.value").alias("current_value"))
+
+
+def quote_gaps(feed: DataFrame) -> DataFrame:
+    """Interruptions in each fund's share prices, past or open, counted in market dates.
+
+    A market date is a weekday on which at least half of the funds active that day (between
+    their first and last price) have a price. ``resumed_on`` is null for a gap still open.
+    Market dates are numbered once, so a gap's length is a difference of two numbers.
+    """
+    prices = current_feed(share_prices(feed)).where(F.col("value").isNotNull()).select(
+        "fund_id", "quote_date")
+    one = F.lit(1)
+    lives = prices.groupBy("fund_id").agg(F.min("quote_date").alias("first"),
+                                          F.max("quote_date").alias("last"))
+    changes = (prices.select("quote_date", one.alias("priced"), F.lit(0).alias("began"),
+                             F.lit(0).alias("ended"))
+               .unionAll(lives.select("first", F.lit(0), one, F.lit(0)))
+               .unionAll(lives.select("last", F.lit(0), F.lit(0), one)))
+    daily = changes.groupBy("quote_date").agg(*[F.sum(c).alias(c)
+                                                for c in ("priced", "began", "ended")])
+    # One row per calendar date: few enough for a single running total.
+    so_far = Window.orderBy("quote_date").rowsBetween(Window.unboundedPreceding, 0)
+    active = F.sum("began").over(so_far) - F.sum("ended").over(so_far) + F.col("ended")
+    market = (is_weekday("quote_date") & (F.col("priced") * 2 >= active)).cast("int")
+    calendar = (daily.select("quote_date", market.alias("is_market"))
+                .withColumn("number", F.sum("is_market").over(so_far)))
+    total = F.max("number").over(Window.partitionBy())
+    calendar = calendar.withColumn("total", total)
+    numbered = prices.join(calendar, "quote_date")
+    per_fund = Window.partitionBy("fund_id").orderBy("quote_date")
+    before_next = F.lead(F.col("number") - F.col("is_market")).over(per_fund)
+    gaps = numbered.select(
+        F.col("fund_id").cast("string").alias("fund_id"), F.col("quote_date").alias("last_quote"),
+        F.lead("quote_date").over(per_fund).alias("resumed_on"),
+        (F.coalesce(before_next, F.col("total")) - F.col("number")).alias("missing_days"))
+    return gaps.where(F.col("missing_days") > 0)

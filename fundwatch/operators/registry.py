@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.functions.cleaning import remap_codes
@@ -94,3 +94,33 @@ def registered_unquoted_funds(registry_distinct: DataFrame, latest: DataFrame,
     quoted = remap_codes(latest, "fund_id", mapping).select("fund_id")
     return registry_distinct.join(quoted, "fund_id", "left_anti").select(
         "tax_id", "fund_name", "fund_id")
+
+
+def _digits(tax_id: str = "tax_id") -> Column:
+    """A tax id's digits, null when it has none, so that punctuation doesn't matter."""
+    return F.nullif(F.regexp_replace(tax_id, "[^0-9]", ""), F.lit("")).alias("tax_id")
+
+
+def unmatched_fund_resolution(unmatched: DataFrame, register: DataFrame,
+                              accounts: DataFrame) -> DataFrame:
+    """Why each unregistered quoted fund is missing, and where it may be registered.
+
+    One row per fund and tax id of its accounts. ``status`` is ``no_account``, ``unregistered``
+    (no register row), ``hidden`` (only invisible ones) or ``visible``; ``registered_as`` is the
+    greatest fund code that the registry gives that tax id.
+    """
+    owners = (accounts.select(strip_check_digit("account_code").alias("fund_id"), _digits())
+              .where("fund_id IS NOT NULL AND tax_id IS NOT NULL").distinct())
+    known = register.select(_digits(), "fund_name",
+                            F.coalesce(is_visible(), F.lit(False)).alias("shown"))
+    known = known.groupBy("tax_id").agg(F.max("fund_name").alias("fund_name"),
+                                        F.max("shown").alias("shown"))
+    codes = (fund_codes(register, accounts)
+             .select(_digits(), F.expr("try_cast(fund_id AS bigint)").alias("code"))
+             .groupBy("tax_id").agg(F.max("code").cast("string").alias("registered_as")))
+    status = (F.when(F.col("tax_id").isNull(), "no_account").when(F.col("shown"), "visible")
+              .when(~F.col("shown"), "hidden").otherwise("unregistered"))
+    return (unmatched.select("fund_id", "quote_date").distinct().join(owners, "fund_id", "left")
+            .join(known, "tax_id", "left").join(codes, "tax_id", "left")
+            .select("fund_id", "quote_date", "tax_id", status.alias("status"), "fund_name",
+                    "registered_as"))

@@ -91,6 +91,11 @@ def quote_revisions(spark: SparkSession, root: str) -> DataFrame:
     return q.quote_revisions(Tables(spark, root).quote_feed)
 
 
+def quote_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Interruptions of each fund's share prices, past or still open, in market dates."""
+    return q.quote_gaps(Tables(spark, root).quote_feed)
+
+
 # Reference SQL. ``current`` applies the current-feed rule with a window,
 # ``changes`` joins each quote to the row one calendar day earlier, and the
 # label's tenths are computed on integers scaled by 10^8.
@@ -203,3 +208,19 @@ SELECT g.*, r.value AS current_value
 FROM groups g JOIN ranked r ON r.rn = 1 AND r.fund_id = g.fund_id
   AND r.index_code = g.index_code AND r.quote_date = g.quote_date
 WHERE g.distinct_values >= 2"""
+
+QUOTE_GAPS_SQL = f"""WITH {CURRENT_FEED_SQL},
+priced AS (SELECT fund_id, quote_date FROM prices WHERE value IS NOT NULL),
+lives AS (SELECT fund_id, min(quote_date) AS a, max(quote_date) AS b FROM priced GROUP BY fund_id),
+daily AS (SELECT quote_date, count(*) AS n FROM priced GROUP BY quote_date),
+market AS (
+  SELECT quote_date AS d FROM daily JOIN lives ON quote_date BETWEEN a AND b
+  WHERE dayofweek(quote_date) NOT IN (0, 6)
+  GROUP BY quote_date, n HAVING 2 * n >= count(*)),
+steps AS (SELECT fund_id, quote_date, lead(quote_date) OVER (PARTITION BY fund_id
+                                                             ORDER BY quote_date) AS following
+          FROM priced)
+SELECT CAST(fund_id AS VARCHAR) AS fund_id, quote_date AS last_quote, following AS resumed_on,
+       count(*) AS missing_days
+FROM steps JOIN market ON d > quote_date AND (following IS NULL OR d < following)
+GROUP BY ALL"""

@@ -57,6 +57,13 @@ def unregistered_quoted_funds(spark: SparkSession, root: str, as_of=AS_OF) -> Da
                                          reg.fund_registry(t.fund_register, t.fund_account))
 
 
+def unmatched_fund_resolution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """Why each quoted fund is missing from the registry, and where it may be registered."""
+    t = Tables(spark, root)
+    return reg.unmatched_fund_resolution(unregistered_quoted_funds(spark, root, as_of),
+                                         t.fund_register, t.fund_account)
+
+
 def registered_unquoted_funds(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Registered funds with no latest quote in the trailing month."""
     t = Tables(spark, root)
@@ -134,3 +141,22 @@ fresh AS (SELECT DISTINCT quote_date FROM latest ORDER BY quote_date DESC LIMIT
 SELECT l.fund_id, l.quote_date, r.tax_id, r.fund_name
 FROM latest l JOIN registry r ON l.fund_id = r.fund_id
 WHERE l.quote_date NOT IN (SELECT quote_date FROM fresh)"""
+
+UNMATCHED_FUND_RESOLUTION_SQL = f"""{UNREGISTERED_QUOTED_FUNDS_SQL.replace(
+    "SELECT fund_id, quote_date, value FROM mapped", ", lost AS (SELECT * FROM mapped")}),
+owners AS (
+  SELECT DISTINCT regexp_replace(CAST(account_code AS VARCHAR), '.$', '') AS fund_id,
+         nullif(regexp_replace(tax_id, '[^0-9]', '', 'g'), '') AS digits FROM fund_account),
+known AS (
+  SELECT regexp_replace(tax_id, '[^0-9]', '', 'g') AS digits, max(fund_name) AS fund_name,
+         max(CASE WHEN visible_portal = 1 OR visible = 1 THEN 1 ELSE 0 END) AS shown
+  FROM fund_register GROUP BY 1),
+named AS (
+  SELECT regexp_replace(tax_id, '[^0-9]', '', 'g') AS digits,
+         CAST(max(CAST(fund_id AS BIGINT)) AS VARCHAR) AS registered_as FROM codes GROUP BY 1)
+SELECT l.fund_id, l.quote_date, o.digits AS tax_id,
+       CASE WHEN o.digits IS NULL THEN 'no_account' WHEN k.shown = 1 THEN 'visible'
+            WHEN k.shown = 0 THEN 'hidden' ELSE 'unregistered' END AS status,
+       k.fund_name, n.registered_as
+FROM lost l LEFT JOIN (SELECT * FROM owners WHERE digits IS NOT NULL) o ON o.fund_id = l.fund_id
+LEFT JOIN known k ON k.digits = o.digits LEFT JOIN named n ON n.digits = o.digits"""

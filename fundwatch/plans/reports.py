@@ -84,7 +84,8 @@ def variation_message(spark: SparkSession, movers: DataFrame, stale: DataFrame,
              "from those of the calendar day before:</p>")
     count = stale.agg(F.count(F.lit(1)).alias("n"))
     note = ("<p>A fund that is listed here but not in the delivered tables has no match in the "
-            "registry; look for it there under another code.</p>")
+            "registry; look for it there under another code. Where the two differ, this message "
+            "holds.</p>")
     shown = movers.select("fund_id", "quote_date", currency_label("value").alias("value"),
                           currency_label("prev_value").alias("prev_value"), "change_label")
     parts = (msg.literal_part(spark, 0, intro)

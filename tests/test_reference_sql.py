@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from fundwatch.plans import analytics, loading, positions, quotes, registry, reports, returns
+from fundwatch.plans import (alerts, analytics, loading, positions, quotes, registry, reports,
+                             returns)
 from tests.conftest import assert_same_rows, data_root
 
-MODULES = (quotes, registry, positions, returns, analytics, loading, reports)
+MODULES = (quotes, registry, positions, returns, alerts, analytics, loading, reports)
 # Reference SQL for approximate jobs states the exact values; tests/test_approx.py uses it.
 NOT_EXACT = {"EXACT_DAILY_FUND_COUNTS_SQL", "EXACT_SECURITY_HOLDERS_SQL", "CHANGE_MAGNITUDES_SQL"}
 # Jobs that write partitioned outputs per date; checked on one dataset to keep the run short.
