@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.functions.dates import as_date, trailing_month
 from fundwatch.functions.labels import breaches
-from fundwatch.operators.feed import current_feed, share_prices
+from fundwatch.operators.feed import current_feed, share_prices, winning_row
 from fundwatch.operators.quotes import quote_changes, quote_changes_between
 
 # Scale factor of the modified z-score: 0.6745 (x - median) / MAD is comparable
@@ -66,38 +66,46 @@ def quote_anomalies(feed: DataFrame, as_of, threshold: float = 3.5, min_history:
 
 
 FEATURES = ["days_since_last", "quotes_4w", "quotes_12w", "mean_lag_hours", "weekday_gap_4w"]
+# Days of deliveries that describe a fund at a snapshot.
+HISTORY_DAYS = 84
 
 
 def stop_features(feed: DataFrame, snapshot_dates: list[dt.date],
                   horizon_days: int = 7) -> DataFrame:
     """Delivery-history features and the stop label per (fund, snapshot date).
 
-    For a snapshot d, a fund is included when it quoted in the 12 weeks up
-    to d; features describe its recent delivery (recency, counts, arrival
-    lag in hours after the quote date's UTC midnight), and ``stopped`` is 1 when it has no quote in the ``horizon_days``
-    after d. The snapshot dates are a short literal list: each quote row is
-    tagged with the snapshots it informs (an array filter, no join), and the
-    tagged rows are aggregated per (fund, snapshot), which combines map-side.
+    A snapshot holds the funds that still published in its week, as seen from the rows received
+    by its end (UTC): funds already silent are no prediction. The features describe the 12 weeks
+    up to it (recency, counts, arrival lag in hours after the quote date's UTC midnight);
+    ``stopped`` is 1 when the fund has no quote in the ``horizon_days`` after it. Only the dates
+    that the snapshots need are read. The snapshot dates are a short literal list: each row is
+    tagged with the snapshots it informs (an array filter, no join), and the tagged rows are
+    aggregated per (fund, snapshot), which combines map-side.
     """
-    cur = current_feed(share_prices(feed)).where(F.col("value").isNotNull()).select(
-        "fund_id", "quote_date",
-        ((F.unix_seconds("received_at") - F.unix_date("quote_date").cast("long") * 86400)
-         / 3600.0).alias("lag_hours"))
-    dates = F.array(*[F.lit(d) for d in sorted(set(snapshot_dates))])
+    snapshots = sorted(set(snapshot_dates))
+    rows = share_prices(feed, snapshots[0] - dt.timedelta(days=HISTORY_DAYS - 1),
+                        snapshots[-1] + dt.timedelta(days=horizon_days))
+    dates = F.array(*[F.lit(d) for d in snapshots])
     q = F.col("quote_date")
-    informs = F.filter(dates, lambda d: (q <= d) & (q > F.date_sub(d, 84)))
-    past = cur.select("fund_id", "quote_date", "lag_hours",
-                      F.explode(informs).alias("as_of"))
+    received = F.floor(F.unix_seconds("received_at") / 86400)
+    informs = F.filter(dates, lambda d: (q <= d) & (q > F.date_sub(d, HISTORY_DAYS))
+                       & (received <= F.unix_date(d)))
+    past = (rows.select("fund_id", "quote_date", "value", "received_at",
+                        F.explode(informs).alias("as_of"))
+            .groupBy("fund_id", "as_of", "quote_date").agg(F.max(winning_row()).alias("row"))
+            .where(F.col("row.value").isNotNull()))
+    lag = (F.unix_seconds("row.received_at") - F.unix_date("quote_date").cast("long") * 86400) / 3600
     recent4 = F.col("quote_date") > F.date_sub("as_of", 28)
     feats = past.groupBy("fund_id", "as_of").agg(
         F.datediff(F.col("as_of"), F.max("quote_date")).cast("double").alias("days_since_last"),
         F.count(F.when(recent4, 1)).cast("double").alias("quotes_4w"),
         F.count(F.lit(1)).cast("double").alias("quotes_12w"),
-        F.coalesce(F.avg(F.when(recent4, F.col("lag_hours"))), F.lit(0.0)).alias("mean_lag_hours"))
-    feats = feats.withColumn("weekday_gap_4w", F.greatest(F.lit(20.0) - F.col("quotes_4w"),
-                                                          F.lit(0.0)))
+        F.coalesce(F.avg(F.when(recent4, lag)), F.lit(0.0)).alias("mean_lag_hours"))
+    feats = feats.where(F.col("days_since_last") < 7).withColumn(
+        "weekday_gap_4w", F.greatest(F.lit(20.0) - F.col("quotes_4w"), F.lit(0.0)))
     follows = F.filter(dates, lambda d: (q > d) & (q <= F.date_add(d, horizon_days)))
-    published = (cur.select("fund_id", F.explode(follows).alias("as_of")).distinct()
+    published = (current_feed(rows).where(F.col("value").isNotNull())
+                 .select("fund_id", F.explode(follows).alias("as_of")).distinct()
                  .withColumn("published", F.lit(1)))
     labelled = feats.join(published, ["fund_id", "as_of"], "left")
     return labelled.withColumn("stopped", F.when(F.col("published").isNull(), 1.0)

@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+from decimal import Decimal
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 
@@ -12,6 +13,7 @@ from fundwatch.operators import models
 from fundwatch.operators.quotes import quote_changes_between
 from fundwatch.plans import analytics, quotes
 from fundwatch.sources.readers import read_table
+from fundwatch.sources.schemas import QUOTE_FEED
 from tests.conftest import data_root
 
 
@@ -50,7 +52,33 @@ def test_stop_model_ranks_held_out_snapshots(spark):
     train_dates = models.weekly_snapshots(dt.date(2023, 1, 6), dt.date(2023, 12, 29))
     test_dates = models.weekly_snapshots(dt.date(2024, 1, 5), dt.date(2024, 6, 14))
     model = models.fit_stop_model(models.stop_features(feed, train_dates))
-    held_out = model.transform(models.stop_features(feed, test_dates))
-    auc = BinaryClassificationEvaluator(labelCol="stopped",
-                                        rawPredictionCol="rawPrediction").evaluate(held_out)
+    held_out = model.transform(models.stop_features(feed, test_dates)).persist()
+    auc, by_recency = (BinaryClassificationEvaluator(labelCol="stopped", rawPredictionCol=c)
+                       .evaluate(held_out) for c in ("rawPrediction", "days_since_last"))
     assert auc >= 0.8, auc
+    assert auc > by_recency
+    assert held_out.where("days_since_last >= 7").count() == 0
+
+
+def test_stop_features_see_only_what_had_arrived(spark):
+    def quote(fund, day, received, value=1):
+        return (fund, "@VCOTA", dt.date.fromisoformat(day), Decimal(value),
+                dt.datetime.fromisoformat(received).replace(tzinfo=dt.timezone.utc))
+
+    feed = spark.createDataFrame([
+        quote(1, "2024-03-07", "2024-03-07T20:00:00"),
+        quote(1, "2024-03-08", "2024-03-09T08:00:00"),  # arrives after the snapshot
+        quote(1, "2024-03-11", "2024-03-11T20:00:00"),
+        quote(2, "2024-03-08", "2024-03-08T20:00:00"),
+        quote(3, "2024-03-01", "2024-03-01T20:00:00"),  # silent before the snapshot's week
+    ], QUOTE_FEED.schema)
+    features = models.stop_features(feed, [dt.date(2024, 3, 8)])
+    assert {(r.fund_id, r.days_since_last, r.quotes_12w, r.stopped)
+            for r in features.collect()} == {(1, 1.0, 1.0, 0.0), (2, 0.0, 1.0, 1.0)}
+
+
+def test_stop_features_read_only_the_dates_they_need(spark):
+    feed = read_table(spark, data_root("sf0.01"), "quote_feed")
+    plan = models.stop_features(feed, [dt.date(2024, 3, 8)])._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(quote_date,2023-12-16)" in plan
+    assert "LessThanOrEqual(quote_date,2024-03-15)" in plan
