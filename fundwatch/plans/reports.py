@@ -114,6 +114,7 @@ def variation_report(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
     out = job_output(spark, "variation_report", root)
     run_root = f"{out}/{as_date(as_of).isoformat()}"
     run_id = run_id_for(as_of)
+    _write_manifest(spark, [], run_root)  # readers never pair an old manifest with new tables
     v = VariationTables(Tables(spark, root), as_of, pct, fresh)
     try:
         write_bundle({"registered_movers": v.registered_movers.orderBy("fund_id", "tax_id"),
@@ -180,6 +181,7 @@ def position_report(spark: SparkSession, root: str, as_of=AS_OF,
     if run_date is not None:
         as_of = previous_business_day(run_date)
     run_root = f"{job_output(spark, 'position_report', root)}/{as_date(as_of).isoformat()}"
+    _write_manifest(spark, [], run_root)
     tables = position_tables(Tables(spark, root), as_of, mapping)
     try:
         bundle = write_bundle({n: tables[n] for n in POSITION_BUNDLE}, f"{run_root}/unified")
