@@ -1,17 +1,20 @@
 """Fast, exact encoding with a tokenizer file of the ``tokenizers`` library.
 
 Byte-level and word-end BPE vocabularies never merge across a space that follows a visible
-character, so a text's ids are those of its space-led words in order. Natural text repeats its
-words, so each worker encodes a word once and keeps its ids.
+character, so a text's ids are those of its space-led words in order. Nor do they merge letters
+with the punctuation behind them. Natural text repeats its words, so each worker encodes a word
+once, whatever marks follow it, and keeps its ids.
 """
 
 from __future__ import annotations
 
+import os
 import string
 from array import array
 from functools import lru_cache
 
-MOST_KEPT = 300_000
+MOST_KEPT = 400_000
+MOST_MARKS = 3
 
 
 def _visible(text: str) -> bool:
@@ -25,14 +28,35 @@ class WordEncoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        # Spark already keeps every core busy; more threads in each task only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes] = {}  # ids of " word" by word, for words with a visible end
+        self.marks: dict[str, bytes] = {}  # ids of punctuation that follows a letter
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _learn(self, words: list[str]) -> list[str]:
+        """Adds ``words`` to the known ones; returns all that were added."""
+        known, marks, cut = self.known, self.marks, []
+        whole = set()
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            if len(stem) < len(word) <= len(stem) + MOST_MARKS and stem[-1:].isalpha():
+                cut.append((word, stem, word[len(stem):]))
+                word = stem
+            if word not in known:
+                whole.add(word)
+        added = list(whole)
+        known.update(zip(added, self._ids([" " + w for w in added])))
+        if new := list({mark for _, _, mark in cut}.difference(marks)):
+            marks.update(zip(new, self._ids(new)))
+        known.update((word, known[stem] + marks[mark]) for word, stem, mark in cut)
+        return added + [word for word, _, _ in cut]
+
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as bytes, four for each id; null encodes like the empty text."""
         if not text:
@@ -41,13 +65,13 @@ class WordEncoder:
         first, *words = text.split(" ")
         unknown = set(words).difference(known)
         new = [w for w in unknown if _visible(w)]
-        known.update(zip(new, self._ids([" " + w for w in new])))
+        added = self._learn(new)
         if _visible(first) and len(new) == len(unknown):
             out = [*self._ids([first]), *map(known.__getitem__, words)]
         else:
             out = self._joined(first, words)
         if len(known) > MOST_KEPT:
-            for word in new:
+            for word in added:
                 del known[word]
         return b"".join(out)
 

@@ -35,10 +35,16 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+MARKED_WORDS = ["a word, a word. a word?! word... word", "I'll, it's. don't' y'. 'll, b'',",
+                "½, ²! a_b_ _. x≠. é, 日本語, a1, 1a.", "a.\nB, c\t. d.",
+                "word, </s>, <s>. [INST], word,,,,,"]
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_encoding_by_words_equals_encoding_whole_texts(name):
     encoder = WordEncoder(tokenizer(name))
-    for text in [t for t in ODD_TEXTS if t] * 2 + ["'s it 's", " lead", "trail ", "a,  b.\n c"]:
+    others = ["'s it 's", " lead", "trail ", "a,  b.\n c", *MARKED_WORDS]
+    for text in [t for t in ODD_TEXTS if t] * 2 + others * 2:
         whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
 
