@@ -20,18 +20,28 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     return toxicity.toxicity_scores(docs, model).where("score < 0.5").select(*docs.columns)
 
 
-def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents without lines that many sources share; those left without any line go."""
-    cleaned = boilerplate.remove_boilerplate(docs)
+def _without_repeated_lines(docs: DataFrame, passage_words: int | None) -> DataFrame:
+    """``docs`` without repeated lines; those left without any line go."""
+    cleaned = boilerplate.remove_boilerplate(docs, passage_words=passage_words)
     some_text = F.col("n_removed").eqNullSafe(0) | F.col("text").rlike(r"\S")
     return cleaned.where(some_text).withColumn("n_chars", F.length("text").cast(
         docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 
+def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
+    """Documents without lines that many sources share; those left without any line go.
+
+    Passages that few sources share stay until near duplicates are gone: a copy that had lost
+    them would no longer be found, and the rest of it would stay.
+    """
+    return _without_repeated_lines(docs, passage_words=None)
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
+    """The first document of each group of near duplicates, without passages of earlier ones."""
     kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    unlike = stored(docs.join(kept, "doc_id", "left_semi").select(*docs.columns), "unlike-docs")
+    return _without_repeated_lines(unlike, boilerplate.PASSAGE_WORDS)
 
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -10,7 +10,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from fundwatch.llm import (boilerplate, chat, mixing, near_duplicates, packing, repetition,
                            secret_scan, token_files, toxicity)
 from fundwatch.llm.tokens import WordEncoder
@@ -114,6 +116,26 @@ def test_widespread_lines_stay_in_their_first_document_only(spark):
     assert all(r.n_removed == 0 and r.text == texts[r.doc_id] for r in few)
 
 
+def test_passages_of_two_documents_stay_in_the_first_only(spark):
+    two_sites, one_site, short = (" ".join(prose(k, n)) for k, n in ((1, 51), (2, 51), (3, 50)))
+    texts = [f"{two_sites}\n{short}\na", f"b\n{two_sites}\n{short}", f"{one_site}\n{one_site}\nc",
+             f"d\n{one_site}", f"{one_site}\ne"]
+    docs = documents(spark, texts, ["s0", "s1", "s2", "s2", None])
+    rows = boilerplate.remove_boilerplate(docs).orderBy("doc_id").collect()
+    assert [r.text for r in rows] == [texts[0], f"b\n{short}", texts[2], "d", "e"]
+    assert [r.n_removed for r in rows] == [0, 1, 0, 1, 1]
+
+
+def test_corpus_drops_near_copies_whole_and_then_repeated_passages(spark):
+    passage, others = " ".join(prose(1, 60)), [" ".join(prose(k, 40)) for k in range(2, 12)]
+    texts = ["\n".join([passage, *others]), "\n".join([passage, *others[:-1], "another end"]),
+             f"{passage}\n{' '.join(prose(20, 90))}"]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text"))
+    for stage in (corpus_pipeline.drop_boilerplate, corpus_pipeline.drop_near_duplicates):
+        docs = stage(spark, docs, "")
+    assert {r.doc_id: r.text for r in docs.collect()} == {0: texts[0], 2: texts[2].split("\n")[1]}
+
+
 def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # several blocks in each star
     base, texts = prose(5, 200), list(ODD_TEXTS)
