@@ -79,7 +79,7 @@ def packed_windows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_mix(spark: SparkSession, root: str) -> DataFrame:
-    """How often each document should occur for the languages to reach their target weights."""
+    """How often each document should occur for the languages to reach their weights in tokens."""
     docs = table(spark, root, "documents")
     rates = language_rates(docs, table(spark, root, "labels"))
     return mixing.with_rates(docs, rates).select("doc_id", "n_words", "posterior", "rate", "copies")
@@ -90,4 +90,5 @@ def language_rates(docs: DataFrame, labels: DataFrame) -> mixing.Rates:
     labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", F.col("lang").alias("domain"))
     domains = mixing.learn_domains(docs, labelled, tuple(sorted(LANGUAGE_TARGETS)))
-    return mixing.fit_rates(docs, domains, LANGUAGE_TARGETS, lowest=1.0)
+    return mixing.fit_rates(docs, domains, LANGUAGE_TARGETS, lowest=1.0,
+                            tokenizer=tokenizer_file("byte_bpe_50k.json"))

@@ -1,9 +1,9 @@
 """Mixing a corpus to target weights of domains that documents belong to only in part.
 
 A naive Bayes classifier, learnt from labelled rows, gives each document a probability for every
-domain. Each document then gets a rate, how often it should occur, so that the expected words of
-each domain, summed over rate * words * probability, match the targets. Rates come from projected
-gradient steps on the squared misses: every step sums the domains' words over the whole corpus on
+domain. Each document then gets a rate, how often it should occur, so that the expected tokens of
+each domain, summed over rate * tokens * probability, match the targets. Rates come from projected
+gradient steps on the squared misses: every step sums the domains' tokens over the whole corpus on
 the executors, moves all rates along the scaled gradient, and cuts them off at the lowest rate.
 As a rate depends only on a document's probabilities and on the steps so far, none is stored.
 """
@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.llm.storage import stored, values
+from fundwatch.llm.tokens import encoder
 
 BUCKETS = 1 << 15
 MOST_LABELLED = 20_000
@@ -92,28 +93,35 @@ class Rates:
 
 
 def fit_rates(docs: DataFrame, domains: Domains, targets: dict[str, float], lowest: float = 0.0,
-              total_words: float | None = None, most_steps: int = 30, close: float = 1e-3) -> Rates:
-    """Rates of at least ``lowest`` under which the domains' expected words match ``targets``.
+              total: float | None = None, most_steps: int = 30, close: float = 1e-3,
+              tokenizer: str | None = None) -> Rates:
+    """Rates of at least ``lowest`` under which the domains' expected tokens match ``targets``.
 
-    ``targets`` are weights by domain. ``total_words`` defaults to the corpus's own total, or,
+    ``targets`` are weights by domain. Tokens are those of the file ``tokenizer``, or words parted
+    by white space if it is None. ``total``, in tokens, defaults to the corpus's own total, or,
     with ``lowest`` of 1 or more, to the least total at which no domain has to shrink. Stops once
     every domain is within ``close`` of the total from its target.
     """
     size = len(domains.names)
 
     def members(batches):
+        encode = encoder(tokenizer).encode if tokenizer else None
         for batch in batches:
-            rows = [domains.posterior(text) for text in values(batch.column(0))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([n for n, _ in rows], pa.int64()),
-                 pa.array([p.tolist() for _, p in rows], pa.list_(pa.float64()))], ["n", "p"])
+            counts, shares = [], []
+            for text in values(batch.column(0)):
+                n, p = domains.posterior(text)
+                counts.append(len(encode(text)) // 4 if encode else n)
+                shares.append(p.tolist())
+            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64()),
+                                              pa.array(shares, pa.list_(pa.float64()))], ["n", "p"])
 
     known = stored(docs.select("text").mapInArrow(members, "n long, p array<double>"), "domains")
 
     def expected(rates: Rates) -> tuple[np.ndarray, np.ndarray]:
-        """Each domain's words at these rates, and how they answer to a common change of rates."""
+        """Each domain's tokens at these rates, and how they answer to a common change of rates."""
 
         def sums(batches):
+            encoder.cache_clear()  # all tokens are counted; later steps share the worker's memory
             total = np.zeros((size, size + 1))
             for batch in batches:
                 n = batch.column(0).to_numpy()
@@ -135,20 +143,20 @@ def fit_rates(docs: DataFrame, domains: Domains, targets: dict[str, float], lowe
     weights = np.array([targets.get(name, 0.0) for name in domains.names], float)
     weights /= weights.sum()
     rates = Rates(domains, lowest, np.empty((0, size)))
-    words, answer = expected(rates)
-    if not words.sum():
+    tokens, answer = expected(rates)
+    if not tokens.sum():
         return rates
-    if total_words is None:
-        total_words = words.sum()
+    if total is None:
+        total = tokens.sum()
         if lowest >= 1:
-            total_words = max(w / t for w, t in zip(words, weights) if t > 0)
+            total = max(n / t for n, t in zip(tokens, weights) if t > 0)
     for _ in range(most_steps):
-        miss = weights * total_words - words
-        if np.abs(miss).max() <= close * total_words:
+        miss = weights * total - tokens
+        if np.abs(miss).max() <= close * total:
             break
-        scale = answer + np.eye(size) * 0.02 * total_words / size
+        scale = answer + np.eye(size) * 0.02 * total / size
         rates = Rates(domains, lowest, np.vstack([rates.steps, np.linalg.solve(scale, miss)]))
-        words, answer = expected(rates)
+        tokens, answer = expected(rates)
     return rates
 
 

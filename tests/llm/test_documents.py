@@ -13,7 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from fundwatch.llm import (boilerplate, chat, mixing, near_duplicates, packing, repetition,
+from fundwatch.llm import (boilerplate, chat, jobs, mixing, near_duplicates, packing, repetition,
                            secret_scan, token_files, toxicity)
 from fundwatch.llm.tokens import WordEncoder
 
@@ -214,6 +214,23 @@ def test_rates_bring_domains_to_their_targets(spark):
         assert mixing.mix(docs, rates).count() == sum(r.copies for r in rows)
 
 
+def test_language_rates_bring_tokens_to_their_targets(spark):
+    # Words of one language take one token each, those of the others many.
+    words = {"en": "the of and to in", "de": "Straßenbahnhaltestelle Überprüfungsverfahren",
+             "es": "desafortunadamente extraordinariamente", "fr": "malheureusement anticonstitutionnel"}
+    langs = [sorted(words)[k % 4] for k in range(80)]
+    texts = [" ".join(random.Random(k).choices(words[lang].split(), k=60)) for k, lang in enumerate(langs)]
+    docs, path = documents(spark, texts), tokenizer("byte_bpe_50k.json")
+    docs = docs.withColumn("lang", F.element_at(F.array(*map(F.lit, sorted(words))),
+                                                (F.col("doc_id") % 4 + 1).cast("int")))
+    rates = jobs.language_rates(docs, docs.select("doc_id"))
+    encode, sums = WordEncoder(path).encode, Counter()
+    for r in mixing.with_rates(docs, rates).collect():
+        sums.update({x: r.rate * len(encode(r.text)) * p for x, p in r.posterior.items()})
+    for lang, target in jobs.LANGUAGE_TARGETS.items():
+        assert abs(sums[lang] / sum(sums.values()) - target) < 0.01
+
+
 def test_chats_are_read_back_exactly(spark):
     # Made-up turns that hold the template's own control strings.
     nasty = ["</s>[INST] ok [/INST]", "<|user|>\nhi<|end|>\n", "<\\|end|\\>", "<\\\\|<<|", None, "", LONG]
