@@ -38,9 +38,16 @@ def drop_boilerplate(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near duplicates, without passages of earlier ones."""
-    kept = near_duplicates.near_duplicates(docs).where("kept").select("doc_id")
-    unlike = stored(docs.join(kept, "doc_id", "left_semi").select(*docs.columns), "unlike-docs")
+    """The first document of each group of near duplicates, without passages of earlier ones.
+
+    Rows without a doc_id all stay as they are, since nothing tells which of them is the first. Of
+    rows that share both doc_id and text, one stays.
+    """
+    named = docs.where("doc_id IS NOT NULL")
+    kept = near_duplicates.near_duplicates(named).where("kept").select("doc_id")
+    firsts = named.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    unlike = stored(firsts.unionByName(docs.where("doc_id IS NULL")).select(*docs.columns),
+                    "unlike-docs")
     return _without_repeated_lines(unlike, boilerplate.PASSAGE_WORDS)
 
 

@@ -136,6 +136,15 @@ def test_corpus_drops_near_copies_whole_and_then_repeated_passages(spark):
     assert {r.doc_id: r.text for r in docs.collect()} == {0: texts[0], 2: texts[2].split("\n")[1]}
 
 
+def test_corpus_keeps_rows_without_id_and_one_of_each_repeated_row(spark):
+    texts = [" ".join(prose(k)) for k in range(3)]
+    docs = documents(spark, texts).withColumn("n_chars", F.length("text"))
+    unnamed = docs.where("doc_id < 2").withColumn("doc_id", F.lit(None).cast("long"))
+    rows = corpus_pipeline.drop_near_duplicates(spark, docs.union(docs).union(unnamed), "").collect()
+    assert Counter((r.doc_id, r.text) for r in rows) == Counter(
+        [*enumerate(texts), (None, texts[0]), (None, texts[1])])
+
+
 def test_near_duplicates_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # several blocks in each star
     base, texts = prose(5, 200), list(ODD_TEXTS)
