@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from fundwatch.llm import (boilerplate, mixing, near_duplicates, packing, repetition, secret_scan,
                            token_files, toxicity, vector_search)
-from fundwatch.llm.storage import new_folder
+from fundwatch.llm.storage import new_folder, stored
 
 # Weights of the languages in a mixed corpus.
 LANGUAGE_TARGETS = {"de": 0.2, "en": 0.5, "es": 0.1, "fr": 0.2}
@@ -81,14 +81,19 @@ def packed_windows(spark: SparkSession, root: str) -> DataFrame:
 def language_mix(spark: SparkSession, root: str) -> DataFrame:
     """How often each document should occur for the languages to reach their weights in tokens."""
     docs = table(spark, root, "documents")
-    rates = language_rates(docs, table(spark, root, "labels"))
-    return mixing.with_rates(docs, rates).select("doc_id", "n_words", "posterior", "rate", "copies")
+    known, rates = languages_and_rates(docs, table(spark, root, "labels"), ["doc_id"])
+    return mixing.with_rates(known, rates).select("doc_id", "n_tokens", "posterior", "rate", "copies")
 
 
-def language_rates(docs: DataFrame, labels: DataFrame) -> mixing.Rates:
-    """Rates of at least 1, so that no document is lost; languages are learnt from labelled rows."""
+def languages_and_rates(docs: DataFrame, labels: DataFrame, columns: list[str]
+                        ) -> tuple[DataFrame, mixing.Rates]:
+    """``columns`` of ``docs`` with each text's languages and tokens, and the rates to mix them by.
+
+    Rates are at least 1, so that no document is lost; languages are learnt from labelled rows.
+    """
     labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi").select(
         "doc_id", F.col("lang").alias("domain"))
     domains = mixing.learn_domains(docs, labelled, tuple(sorted(LANGUAGE_TARGETS)))
-    return mixing.fit_rates(docs, domains, LANGUAGE_TARGETS, lowest=1.0,
-                            tokenizer=tokenizer_file("byte_bpe_50k.json"))
+    known = mixing.with_domains(docs, domains, tokenizer_file("byte_bpe_50k.json"))
+    known = stored(known.select(*dict.fromkeys([*columns, "n_tokens", "posterior"])), "languages")
+    return known, mixing.fit_rates(known, domains, LANGUAGE_TARGETS, lowest=1.0)

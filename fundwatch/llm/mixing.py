@@ -10,6 +10,7 @@ As a rate depends only on a document's probabilities and on the steps so far, no
 
 from __future__ import annotations
 
+import warnings
 import zlib
 from dataclasses import dataclass
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.llm.storage import stored, values
+from fundwatch.llm.storage import values
 from fundwatch.llm.tokens import encoder
 
 BUCKETS = 1 << 15
@@ -92,31 +93,41 @@ class Rates:
         return rates
 
 
-def fit_rates(docs: DataFrame, domains: Domains, targets: dict[str, float], lowest: float = 0.0,
-              total: float | None = None, most_steps: int = 30, close: float = 1e-3,
-              tokenizer: str | None = None) -> Rates:
+def with_domains(docs: DataFrame, domains: Domains, tokenizer: str | None = None) -> DataFrame:
+    """``docs`` (text, ...) with n_tokens and posterior, the text's probability for each domain.
+
+    Tokens are those of the file ``tokenizer``, or words parted by white space if it is None. Other
+    columns stay, those of the same names go. Reading a text costs far more than all that follows, so
+    store the result, without what isn't needed, before fitting rates to it.
+    """
+    @F.arrow_udf("n_tokens long, posterior array<double>")
+    def read(texts: pa.Array) -> pa.Array:
+        encode = encoder(tokenizer, special_strings=False).encode if tokenizer else None
+        counts, shares = [], []
+        for text in values(texts):
+            n, p = domains.posterior(text)
+            counts.append(len(encode(text)) // 4 if encode else n)
+            shares.append(p.tolist())
+        return pa.StructArray.from_arrays([pa.array(counts, pa.int64()),
+                                           pa.array(shares, pa.list_(pa.float64()))],
+                                          ["n_tokens", "posterior"])
+
+    once = read.asNondeterministic()  # or each use of a field would read the text again
+    return (docs.drop("n_tokens", "posterior").withColumn("mix", once("text"))
+            .select("*", "mix.*").drop("mix"))
+
+
+def fit_rates(known: DataFrame, domains: Domains, targets: dict[str, float], lowest: float = 0.0,
+              total: float | None = None, most_steps: int = 30, close: float = 1e-3) -> Rates:
     """Rates of at least ``lowest`` under which the domains' expected tokens match ``targets``.
 
-    ``targets`` are weights by domain. Tokens are those of the file ``tokenizer``, or words parted
-    by white space if it is None. ``total``, in tokens, defaults to the corpus's own total, or,
-    with ``lowest`` of 1 or more, to the least total at which no domain has to shrink. Stops once
-    every domain is within ``close`` of the total from its target.
+    ``known`` is the stored result of ``with_domains``; ``targets`` are weights by domain. ``total``,
+    in tokens, defaults to the corpus's own total, or, with ``lowest`` of 1 or more, to the least
+    total at which no domain has to shrink. Stops once every domain is within ``close`` of the total
+    from its target; warns if ``most_steps`` don't get there, as when no text belongs to a domain.
     """
     size = len(domains.names)
 
-    def members(batches):
-        encode = encoder(tokenizer).encode if tokenizer else None
-        for batch in batches:
-            counts, shares = [], []
-            for text in values(batch.column(0)):
-                n, p = domains.posterior(text)
-                counts.append(len(encode(text)) // 4 if encode else n)
-                shares.append(p.tolist())
-            yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64()),
-                                              pa.array(shares, pa.list_(pa.float64()))], ["n", "p"])
-
-    known = stored(docs.select("text").mapInArrow(members, "n long, p array<double>"), "domains")
-
     def expected(rates: Rates) -> tuple[np.ndarray, np.ndarray]:
         """Each domain's tokens at these rates, and how they answer to a common change of rates."""
 
@@ -133,7 +144,8 @@ def fit_rates(docs: DataFrame, domains: Domains, targets: dict[str, float], lowe
             yield pa.RecordBatch.from_arrays([pa.array(np.arange(total.size)),
                                               pa.array(total.ravel())], ["k", "v"])
 
-        parts = known.mapInArrow(sums, "k long, v double").groupBy("k").agg(F.sum("v")).collect()
+        parts = (known.select("n_tokens", "posterior").mapInArrow(sums, "k long, v double")
+                 .groupBy("k").agg(F.sum("v")).collect())
         total = np.zeros(size * (size + 1))
         for k, v in parts:
             total[k] = v
@@ -153,38 +165,34 @@ def fit_rates(docs: DataFrame, domains: Domains, targets: dict[str, float], lowe
     for _ in range(most_steps):
         miss = weights * total - tokens
         if np.abs(miss).max() <= close * total:
-            break
+            return rates
         scale = answer + np.eye(size) * 0.02 * total / size
         rates = Rates(domains, lowest, np.vstack([rates.steps, np.linalg.solve(scale, miss)]))
         tokens, answer = expected(rates)
+    reached = dict(zip(domains.names, np.round(tokens / total, 4).tolist()))
+    if np.abs(weights * total - tokens).max() > close * total:
+        warnings.warn(f"after {most_steps} steps the domains' shares are {reached}", stacklevel=2)
     return rates
 
 
-def with_rates(docs: DataFrame, rates: Rates) -> DataFrame:
-    """``docs`` with n_words, rate, copies and posterior (by domain name); same-named ones go.
+def with_rates(known: DataFrame, rates: Rates) -> DataFrame:
+    """The rows of ``with_domains`` with rate, copies and posterior by domain name.
 
     ``copies`` rounds the rate up or down by a hash of doc_id, so that sums stay as expected.
     """
-    names = rates.domains.names
+    names, size = rates.domains.names, len(rates.domains.names)
 
-    @F.arrow_udf("n_words long, rate double, posterior array<double>")
-    def of(texts: pa.Array) -> pa.Array:
-        rows = [rates.domains.posterior(text) for text in values(texts)]
-        shares = np.array([p for _, p in rows]).reshape(-1, len(names))
-        return pa.StructArray.from_arrays(
-            [pa.array([n for n, _ in rows], pa.int64()), pa.array(rates.of(shares)),
-             pa.array(shares.tolist(), pa.list_(pa.float64()))], ["n_words", "rate", "posterior"])
+    @F.arrow_udf("double")
+    def rate(posteriors: pa.Array) -> pa.Array:
+        return pa.array(rates.of(posteriors.flatten().to_numpy().reshape(-1, size)))
 
-    once = of.asNondeterministic()  # or a later filter on copies would classify each text again
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) / float(1 << 20)
-    return (docs.drop("n_words", "rate", "copies", "posterior").withColumn("mix", once("text"))
-            .select("*", "mix.n_words", "mix.rate", F.floor(F.col("mix.rate") + chance).cast("int")
-                    .alias("copies"), F.map_from_arrays(F.array(*map(F.lit, names)),
-                                                        "mix.posterior").alias("posterior"))
-            .drop("mix"))
+    return (known.withColumn("rate", rate("posterior"))
+            .withColumn("copies", F.floor(F.col("rate") + chance).cast("int"))
+            .withColumn("posterior", F.map_from_arrays(F.array(*map(F.lit, names)), "posterior")))
 
 
-def mix(docs: DataFrame, rates: Rates) -> DataFrame:
-    """``docs`` with each row as often as its rate says."""
-    rows = with_rates(docs, rates).where("copies > 0")
-    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns)
+def mix(known: DataFrame, rates: Rates, columns: list[str]) -> DataFrame:
+    """``columns`` of the rows of ``with_domains``, each as often as its rate says."""
+    rows = with_rates(known, rates).where("copies > 0")
+    return rows.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*columns)

@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundwatch.llm.storage import stored, values
@@ -189,13 +189,15 @@ def _with_starts(spark: SparkSession, folder: str, keep_ids: bool) -> DataFrame:
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder)
     docs = stored(files.select("content").mapInArrow(documents, schema), "token-index")
-    # One row for each file: what the documents of earlier shards and segments hold.
-    totals = sorted(docs.groupBy("shard", "segment").agg(F.sum("n_tokens")).collect())
+    # What earlier segments of the same shard hold, and what earlier shards hold.
+    sizes = docs.groupBy("shard", "segment").agg(F.sum("n_tokens").alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("shard").orderBy("segment")) - F.col("n")
+    sizes = sizes.select("shard", "segment", earlier.alias("inside"))
     bases, before = [], 0
-    for shard, segment, n in totals:
-        bases.append((shard, segment, before))
+    for shard, n in sorted(docs.groupBy("shard").agg(F.sum("n_tokens")).collect()):
+        bases.append((shard, before))
         before += n
-    base = spark.createDataFrame(bases, "shard long, segment long, base long")
-    return docs.join(base, ["shard", "segment"]).select(
-        "doc_id", (F.col("base") + F.col("place")).alias("start"), "n_tokens", "ids_crc32",
-        *["ids"] * keep_ids)
+    base = spark.createDataFrame(bases, "shard long, base long")
+    return docs.join(sizes, ["shard", "segment"]).join(base, "shard").select(
+        "doc_id", (F.col("base") + F.col("inside") + F.col("place")).alias("start"), "n_tokens",
+        "ids_crc32", *["ids"] * keep_ids)

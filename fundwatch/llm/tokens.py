@@ -1,20 +1,26 @@
 """Fast, exact encoding with a tokenizer file of the ``tokenizers`` library.
 
-Byte-level and word-end BPE vocabularies never merge across a space that follows a visible
-character, so a text's ids are those of its space-led words in order. Nor do they merge letters
-with the punctuation behind them. Natural text repeats its words, so each worker encodes a word
-once, whatever marks follow it, and keeps its ids.
+Byte-level and word-end BPE vocabularies never merge across a space or line feed that follows a
+visible character, nor letters with the punctuation behind them. So a text's ids are those of its
+words and marks in order. Natural text repeats its words: each worker encodes a word once and keeps
+its ids. Words of plain letters go straight to the library's BPE model, without the normalising and
+splitting that can't change them.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import string
 from array import array
 from functools import lru_cache
 
-MOST_KEPT = 400_000
+KEPT_BYTES = 80 << 20  # estimated size of the words that a worker keeps
+ENTRY_BYTES = 170  # of a kept word besides its characters and ids
 MOST_MARKS = 3
+# Letters that no neighbour changes when a text is normalised.
+LETTERS = "".join(c for c in map(chr, range(0x130)) if c.isalpha() and c not in "ªµº")
+PLAIN = re.compile(f"[{LETTERS}]+")
 
 
 def _visible(text: str) -> bool:
@@ -23,56 +29,96 @@ def _visible(text: str) -> bool:
 
 
 class WordEncoder:
-    """Encodes texts to little-endian unsigned 32-bit ids; special strings count as plain text."""
+    """Encodes texts to little-endian unsigned 32-bit ids.
 
-    def __init__(self, path: str):
+    Special strings such as ``<|endoftext|>`` inside a text get their own ids, as in a plain call of
+    the library; with ``special_strings=False`` they count as ordinary text.
+    """
+
+    def __init__(self, path: str, special_strings: bool = True):
         from tokenizers import Tokenizer
 
         # Spark already keeps every core busy; more threads in each task only wait for each other.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}  # ids of " word" by word, for words with a visible end
-        self.marks: dict[str, bytes] = {}  # ids of punctuation that follows a letter
+        self.tokenizer.encode_special_tokens = not special_strings
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()
+                        if special_strings or not t.special]
+        self.tokenize = self.tokenizer.model.tokenize
+        self.lead = self._piece(" a")[:-1]  # what stands for a space before a word
+        self.letters = {ord(c): self._piece("a" + c)[1:] for c in LETTERS}
+        # Ids by word. A key stands for the word after a space, one that begins with a space for
+        # what follows that space, as it is: a text's or line's first word, marks, a line feed.
+        self.known: dict[str, bytes] = {}
+        self.size = 0
+
+    def _piece(self, text: str) -> str:
+        """What the BPE model gets to see of a text that is one word."""
+        if self.tokenizer.normalizer:
+            text = self.tokenizer.normalizer.normalize_str(text)
+        (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
+        return piece
 
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    @staticmethod
+    def _parts(word: str) -> list[str]:
+        """Keys of a word's parts: its lines, and the marks at their ends."""
+        lines = word.split("\n")
+        if len(lines) > 1 and not all(_visible(line) and not line[0].isspace() for line in lines):
+            return [word]
+        parts = []
+        for k, line in enumerate(lines):
+            key = f" {line}" if k else line
+            stem = key.rstrip(string.punctuation)
+            marks = key[len(stem):]
+            cut = 0 < len(marks) <= MOST_MARKS and stem[-1:].isalpha()
+            parts += [" \n"] * (k > 0) + ([stem, f" {marks}"] if cut else [key])
+        return parts
+
     def _learn(self, words: list[str]) -> list[str]:
-        """Adds ``words`` to the known ones; returns all that were added."""
-        known, marks, cut = self.known, self.marks, []
-        whole = set()
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            if len(stem) < len(word) <= len(stem) + MOST_MARKS and stem[-1:].isalpha():
-                cut.append((word, stem, word[len(stem):]))
-                word = stem
-            if word not in known:
-                whole.add(word)
-        added = list(whole)
-        known.update(zip(added, self._ids([" " + w for w in added])))
-        if new := list({mark for _, _, mark in cut}.difference(marks)):
-            marks.update(zip(new, self._ids(new)))
-        known.update((word, known[stem] + marks[mark]) for word, stem, mark in cut)
-        return added + [word for word, _, _ in cut]
+        """Adds ``words``, which have a visible end, to the known ones; returns all that are new."""
+        known, cut = self.known, [(word, self._parts(word)) for word in words]
+        parts = {part for _, parts in cut for part in parts}.difference(known)
+        others = []
+        for key in parts:
+            word, lead = (key[1:], "") if key[0] == " " else (key, self.lead)
+            if PLAIN.fullmatch(word):
+                tokens = self.tokenize(lead + word.translate(self.letters))
+                known[key] = array("I", [t.id for t in tokens]).tobytes()
+            else:
+                others.append(key)
+        texts = [key[1:] if key[0] == " " else f" {key}" for key in others]
+        known.update(zip(others, self._ids(texts) if texts else ()))
+        joined = [(word, b"".join([known[part] for part in parts])) for word, parts in cut
+                  if len(parts) > 1]
+        known.update(joined)
+        added = [*parts, *[word for word, _ in joined]]
+        self.size += sum([ENTRY_BYTES + len(word) + len(known[word]) for word in added])
+        return added
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as bytes, four for each id; null encodes like the empty text."""
         if not text:
             return b""
+        if any(mark in text for mark in self.special):
+            return self._ids([text])[0]
         known = self.known
-        first, *words = text.split(" ")
+        words = text.split(" ")
+        # Only a text that starts with a space has an empty first word; it can't be cut there.
+        first = words[0] = f" {words[0]}"
         unknown = set(words).difference(known)
-        new = [w for w in unknown if _visible(w)]
+        new = [w for w in unknown if w != " " and _visible(w)]
         added = self._learn(new)
-        if _visible(first) and len(new) == len(unknown):
-            out = [*self._ids([first]), *map(known.__getitem__, words)]
+        if len(new) == len(unknown):
+            out = [*map(known.__getitem__, words)]
         else:
-            out = self._joined(first, words)
-        if len(known) > MOST_KEPT:
+            out = self._joined(first[1:], words[1:])
+        if self.size > KEPT_BYTES:
             for word in added:
-                del known[word]
+                self.size -= ENTRY_BYTES + len(word) + len(known.pop(word))
         return b"".join(out)
 
     def _joined(self, run: str, words: list[str]) -> list[bytes]:
@@ -87,7 +133,7 @@ class WordEncoder:
         return out + self._ids([run])
 
 
-@lru_cache(maxsize=4)
-def encoder(path: str) -> WordEncoder:
+@lru_cache(maxsize=2)
+def encoder(path: str, special_strings: bool = True) -> WordEncoder:
     """The worker's encoder for a tokenizer file, kept between tasks."""
-    return WordEncoder(path)
+    return WordEncoder(path, special_strings)

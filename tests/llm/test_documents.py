@@ -5,16 +5,20 @@ from __future__ import annotations
 import os
 import random
 import re
+import struct
 import uuid
+import zlib
 from collections import Counter
+from functools import cache
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 from fundwatch.llm import (boilerplate, chat, jobs, mixing, near_duplicates, packing, repetition,
-                           secret_scan, token_files, toxicity)
+                           secret_scan, token_files, tokens, toxicity)
 from fundwatch.llm.tokens import WordEncoder
 
 SCHEMA = "doc_id long, text string, source string, kept int, score string"
@@ -40,24 +44,41 @@ def tokenizer(name: str) -> str:
 MARKED_WORDS = ["a word, a word. a word?! word... word", "I'll, it's. don't' y'. 'll, b'',",
                 "½, ²! a_b_ _. x≠. é, 日本語, a1, 1a.", "a.\nB, c\t. d.",
                 "word, </s>, <s>. [INST], word,,,,,"]
+BROKEN_LINES = ["a\n\nb", "a\n", "\nb c", " \n a", "x.\n- y\n  z. \n q", "don't\nI'm\n's", "x\r\ny z\r\n",
+                "one\ntwo,\nThree one\ntwo,", "\n"]
 
 
+plain_tokenizer = cache(lambda name: Tokenizer.from_file(tokenizer(name)))
+
+
+def plain_ids(name: str, text: str | None, special_strings: bool = True) -> list[int]:
+    """Ids that a plain call of the tokenizers library gives."""
+    whole = plain_tokenizer(name)
+    whole.encode_special_tokens = not special_strings
+    return whole.encode(text or "", add_special_tokens=False).ids
+
+
+@pytest.mark.parametrize("special_strings", [True, False])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
-def test_encoding_by_words_equals_encoding_whole_texts(name):
-    encoder = WordEncoder(tokenizer(name))
-    others = ["'s it 's", " lead", "trail ", "a,  b.\n c", *MARKED_WORDS]
-    for text in [t for t in ODD_TEXTS if t] * 2 + others * 2:
-        whole = encoder.tokenizer.encode(text, add_special_tokens=False).ids
-        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole
+def test_encoding_by_words_equals_a_plain_call(name, special_strings, monkeypatch):
+    encoder = WordEncoder(tokenizer(name), special_strings)
+    others = ["'s it 's", " lead", "trail ", "a,  b.\n c", *MARKED_WORDS, *BROKEN_LINES,
+              "a<|endoftext|>b <|endoftext|> c", "Łódź İstanbul Σς ß ẞ ǅ ŉ ªb Ünïcode"]
+    for kept_bytes in (tokens.KEPT_BYTES, 0):
+        monkeypatch.setattr(tokens, "KEPT_BYTES", kept_bytes)
+        for text in [t for t in ODD_TEXTS if t] + others * 2:
+            ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+            assert ids == plain_ids(name, text, special_strings), text
 
 
 def test_token_files_give_back_every_document_in_order(spark, scratch_dir):
     folder, path = f"{scratch_dir}/tokens", tokenizer("word_bpe_49k.json")
     token_files.write_token_files(documents(spark, ODD_TEXTS), folder, path, 2, segment_ids=500)
-    encoder, before = WordEncoder(path), 0
+    before = 0
     for row in token_files.read_token_files(spark, folder).orderBy("doc_id").collect():
-        want = [*np.frombuffer(encoder.encode(ODD_TEXTS[row.doc_id]), "<u4").tolist(), 2]
+        want = [*plain_ids("word_bpe_49k.json", ODD_TEXTS[row.doc_id]), 2]
         assert (row.start, row.n_tokens) == (before, len(want))
+        assert row.ids_crc32 == zlib.crc32(struct.pack(f"<{len(want)}I", *want))
         assert np.frombuffer(row.ids, "<u4").tolist() == want
         before += len(want)
 
@@ -214,13 +235,17 @@ def test_rates_bring_domains_to_their_targets(spark):
     labelled = spark.createDataFrame([(k, "ab"[k % 4 == 0]) for k in range(100)], "doc_id long, domain string")
     domains = mixing.learn_domains(docs, labelled, ("a", "b"))
     docs = docs.where("doc_id < 200")
+    known = mixing.with_domains(docs, domains).checkpoint()
     for lowest in (0.0, 1.0):
-        rates = mixing.fit_rates(docs, domains, {"a": 0.5, "b": 0.5}, lowest)
-        rows = mixing.with_rates(docs, rates).collect()
-        b = sum(r.rate * r.n_words * r.posterior["b"] for r in rows)
-        assert abs(b / sum(r.rate * r.n_words for r in rows) - 0.5) < 0.01
+        rates = mixing.fit_rates(known, domains, {"a": 0.5, "b": 0.5}, lowest)
+        rows = mixing.with_rates(known, rates).collect()
+        assert all(r.n_tokens == len(texts[r.doc_id].split()) for r in rows)
+        b = sum(r.rate * r.n_tokens * r.posterior["b"] for r in rows)
+        assert abs(b / sum(r.rate * r.n_tokens for r in rows) - 0.5) < 0.01
         assert all(r.rate >= lowest for r in rows)
-        assert mixing.mix(docs, rates).count() == sum(r.copies for r in rows)
+        assert mixing.mix(known, rates, docs.columns).count() == sum(r.copies for r in rows)
+    with pytest.warns(UserWarning, match="shares"):
+        mixing.fit_rates(known, domains, {"a": 0.5, "b": 0.5}, most_steps=0)
 
 
 def test_language_rates_bring_tokens_to_their_targets(spark):
@@ -229,13 +254,13 @@ def test_language_rates_bring_tokens_to_their_targets(spark):
              "es": "desafortunadamente extraordinariamente", "fr": "malheureusement anticonstitutionnel"}
     langs = [sorted(words)[k % 4] for k in range(80)]
     texts = [" ".join(random.Random(k).choices(words[lang].split(), k=60)) for k, lang in enumerate(langs)]
-    docs, path = documents(spark, texts), tokenizer("byte_bpe_50k.json")
-    docs = docs.withColumn("lang", F.element_at(F.array(*map(F.lit, sorted(words))),
-                                                (F.col("doc_id") % 4 + 1).cast("int")))
-    rates = jobs.language_rates(docs, docs.select("doc_id"))
-    encode, sums = WordEncoder(path).encode, Counter()
-    for r in mixing.with_rates(docs, rates).collect():
-        sums.update({x: r.rate * len(encode(r.text)) * p for x, p in r.posterior.items()})
+    docs = documents(spark, texts).withColumn("lang", F.element_at(
+        F.array(*map(F.lit, sorted(words))), (F.col("doc_id") % 4 + 1).cast("int")))
+    known, rates = jobs.languages_and_rates(docs, docs.select("doc_id"), ["doc_id"])
+    sums = Counter()
+    for r in mixing.with_rates(known, rates).collect():
+        assert r.n_tokens == len(plain_ids("byte_bpe_50k.json", texts[r.doc_id]))
+        sums.update({x: r.rate * r.n_tokens * p for x, p in r.posterior.items()})
     for lang, target in jobs.LANGUAGE_TARGETS.items():
         assert abs(sums[lang] / sum(sums.values()) - target) < 0.01
 
@@ -268,4 +293,5 @@ def test_empty_tables_give_empty_results(spark):
     token_files.write_token_files(docs, folder + "-tokens", tokenizer("byte_bpe_50k.json"), 0)
     assert token_files.token_index(spark, folder + "-tokens").isEmpty()
     domains = mixing.learn_domains(docs, docs.selectExpr("doc_id", "source AS domain"), ("a", "b"))
-    assert mixing.mix(docs, mixing.fit_rates(docs, domains, {"a": 1.0})).isEmpty()
+    known = mixing.with_domains(docs, domains)
+    assert mixing.mix(known, mixing.fit_rates(known, domains, {"a": 1.0}), docs.columns).isEmpty()
