@@ -53,12 +53,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> Dat
 
 def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Documents as often as the target weights of the languages ask, each at least once."""
-    return mixing.mix(docs, jobs.language_rates(docs, jobs.table(spark, root, "labels")))
+    known, rates = jobs.languages_and_rates(docs, jobs.table(spark, root, "labels"), docs.columns)
+    return mixing.mix(known, rates, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pieces of all documents in windows of 1,024 tokens, with their ids."""
-    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=50256)
+    return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=50256,
+                                  special_strings=False)
 
 
 STAGES = [
