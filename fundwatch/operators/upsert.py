@@ -11,6 +11,8 @@ boundaries nor on arrival order, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -53,9 +55,16 @@ def upsert_quotes(batch: DataFrame, path: str) -> DataFrame:
     return merged.select(*QUOTE_FEED.columns)
 
 
-def read_current(spark: SparkSession, path: str) -> DataFrame:
-    """The current quote table at ``path``, columns in declared order."""
-    return spark.read.schema(STORED_SCHEMA).parquet(path).select(*QUOTE_FEED.columns)
+def read_current(spark: SparkSession, path: str, dates: list[dt.date] | None = None) -> DataFrame:
+    """The current quote table at ``path``, columns in declared order.
+
+    With ``dates``, only quotes of those dates, from the months that hold them.
+    """
+    table = spark.read.schema(STORED_SCHEMA).parquet(path)
+    if dates is not None:
+        months = sorted({d.replace(day=1) for d in dates})
+        table = table.where(F.col("quote_month").isin(months) & F.col("quote_date").isin(dates))
+    return table.select(*QUOTE_FEED.columns)
 
 
 def _latest(rows: DataFrame) -> DataFrame:
@@ -76,6 +85,7 @@ def refresh_latest(batch: DataFrame, merged: DataFrame, current_path: str,
     beyond the touched dates.
     """
     spark = batch.sparkSession
+    checkpoint_dir(spark)
     series = F.col("index_code") == F.lit(SHARE_PRICE)
     funds = batch.where(series).select(F.col("fund_id").cast("string").alias("fund_id")).distinct()
     dates = merged.select("quote_date").distinct()
@@ -92,7 +102,9 @@ def refresh_latest(batch: DataFrame, merged: DataFrame, current_path: str,
     displaced = old_touched.join(dates, "quote_date", "left_semi")
     lost = (displaced.alias("o").join(best.alias("b"), "fund_id", "left")
             .where(F.col("b.quote_date").isNull() | (F.col("b.quote_date") < F.col("o.quote_date")))
-            .select("fund_id"))
+            .select("fund_id").checkpoint())
+    if lost.isEmpty():
+        return replace_rows(old.join(funds, "fund_id", "left_anti").unionByName(best), latest_path)
     history = (read_current(spark, current_path)
                .where(series & F.col("value").isNotNull())
                .select(F.col("fund_id").cast("string").alias("fund_id"), "quote_date", "value")
@@ -116,8 +128,8 @@ def refresh_movers(batch: DataFrame, current_path: str, movers_path: str, pct=3)
     """Recompute the movers of every date that a merged batch could have changed.
 
     A quote on date d is compared with d - 1, so a batch touching d changes
-    the movers of d and d + 1. Those dates' current rows and their previous
-    days are read from the current quote table, labelled, filtered by the
+    the movers of d and d + 1. Those dates, a list bounded by the calendar, and the days
+    before them are read from the current quote table, which reads only their months, labelled, filtered by the
     threshold, and written with dynamic partition overwrite by ``as_of``.
     A date that had movers before and has none now gets one marker row with
     a null ``fund_id``, so its partition is rewritten rather than left
@@ -126,16 +138,13 @@ def refresh_movers(batch: DataFrame, current_path: str, movers_path: str, pct=3)
     """
     spark = batch.sparkSession
     checkpoint_dir(spark)
-    touched = batch.select("quote_date").distinct()
-    affected = (touched.unionByName(touched.select(F.date_add("quote_date", 1)
-                                                   .alias("quote_date")))
-                .distinct().checkpoint())
-    needed = affected.unionByName(
-        affected.select(F.date_sub("quote_date", 1).alias("quote_date"))).distinct()
-    current = (read_current(spark, current_path)
-               .where(F.col("index_code") == F.lit(SHARE_PRICE))
-               .join(needed, "quote_date", "left_semi"))
-    today = current.join(affected, "quote_date", "left_semi")
+    day = dt.timedelta(days=1)
+    touched = {r[0] for r in batch.select("quote_date").distinct().collect()} - {None}
+    affected = sorted(touched | {d + day for d in touched})
+    needed = sorted({*affected} | {d - day for d in affected})
+    current = read_current(spark, current_path, needed).where(
+        F.col("index_code") == F.lit(SHARE_PRICE))
+    today = current.where(F.col("quote_date").isin(affected))
     movers = threshold_breaches(changes_from_current(today, current), pct)
     rows = movers.select("fund_id", "value", "prev_value", "change_label",
                          F.col("quote_date").alias("as_of"))
@@ -144,9 +153,7 @@ def refresh_movers(batch: DataFrame, current_path: str, movers_path: str, pct=3)
     if old is None:
         cleared = spark.createDataFrame([], "as_of date")
     else:
-        had = old.select("as_of").distinct().join(
-            affected.select(F.col("quote_date").alias("as_of")), "as_of",
-            "left_semi")
+        had = old.where(F.col("as_of").isin(affected)).select("as_of").distinct()
         cleared = had.join(rows.select("as_of").distinct(), "as_of", "left_anti")
     markers = cleared.select(
         F.lit(None).cast("string").alias("fund_id"), F.lit(None).cast(PRICE).alias("value"),

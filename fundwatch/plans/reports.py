@@ -32,8 +32,8 @@ from fundwatch.plans.registry import (CURRENT_QUOTES_SQL, REGISTERED_MOVERS_SQL,
                                       REGISTERED_STALE_FUNDS_SQL, REGISTRY_SQL)
 from fundwatch.session import job_output
 from fundwatch.sinks import messages as msg
-from fundwatch.sinks.writers import (MANIFEST, MANIFEST_SCHEMA, read_back, write_bundle,
-                                     write_history, write_table)
+from fundwatch.sinks.writers import (MANIFEST, MANIFEST_SCHEMA, read_back, read_history,
+                                     write_bundle, write_history, write_table)
 from fundwatch.sources.readers import Tables
 
 FRESH_DATES = 2
@@ -58,12 +58,14 @@ def _written_count(spark: SparkSession, path: str) -> int:
 class VariationTables:
     """The four tables of the evening report, built from one reading of the inputs."""
 
-    def __init__(self, t: Tables, as_of, pct=PCT, fresh: int = FRESH_DATES):
+    def __init__(self, t: Tables, as_of, pct=PCT, fresh: int = FRESH_DATES, keep: bool = True):
+        """With ``keep``, the inputs stay persisted until :meth:`release`."""
         start, end = trailing_month(as_of)
-        self.prices = share_prices(t.quote_feed, start - dt.timedelta(days=1), end).persist(
-            StorageLevel.MEMORY_AND_DISK)
-        self.registry = reg.fund_registry(t.fund_register, t.fund_account).persist(
-            StorageLevel.MEMORY_AND_DISK)
+        self.prices = share_prices(t.quote_feed, start - dt.timedelta(days=1), end)
+        self.registry = reg.fund_registry(t.fund_register, t.fund_account)
+        if keep:
+            self.prices = self.prices.persist(StorageLevel.MEMORY_AND_DISK)
+            self.registry = self.registry.persist(StorageLevel.MEMORY_AND_DISK)
         self.daily_movers = q.daily_movers(self.prices, as_of, pct)
         self.stale_funds = q.stale_funds(q.latest_quotes(self.prices, as_of), fresh)
         self.registered_movers = reg.enrich(self.daily_movers, self.registry).select(
@@ -124,10 +126,9 @@ def variation_report(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
         write_table(v.daily_movers.orderBy("fund_id"), f"{run_root}/daily_movers")
         write_table(v.stale_funds.orderBy(F.desc("quote_date"), "fund_id"),
                     f"{run_root}/stale_funds")
-        write_history(v.registered_movers.withColumn("run_id", F.lit(run_id)),
-                      f"{out}/history/registered_movers")
-        write_history(v.registered_stale_funds.withColumn("run_id", F.lit(run_id)),
-                      f"{out}/history/registered_stale_funds")
+        for name in ("registered_movers", "registered_stale_funds"):
+            write_history(getattr(v, name).withColumn("run_id", F.lit(run_id)),
+                          f"{out}/history/{name}", runs=[run_id])
         message = variation_message(spark, read_back(spark, f"{run_root}/daily_movers"),
                                     read_back(spark, f"{run_root}/stale_funds"), as_of, pct, run_id,
                                     template)
@@ -199,8 +200,8 @@ def report_history(spark: SparkSession, root: str, dates=HISTORY_DATES, pct=PCT)
     """Registered movers of each as-of date, kept in a history partitioned by run.
 
     All dates are computed in one pass; each run id is the next business
-    day at 17:00. Writing replaces exactly these runs and keeps the others.
-    Returns the history rows of these runs.
+    day at 17:00. Writing replaces exactly these runs, also those that have no
+    movers any more, and keeps the others. Returns the history rows of these runs.
     """
     t = Tables(spark, root)
     days = sorted(as_date(d) for d in dates)
@@ -214,11 +215,9 @@ def report_history(spark: SparkSession, root: str, dates=HISTORY_DATES, pct=PCT)
         F.col("quote_date").alias("as_of"), "fund_id", "quote_date", "value", "change_label",
         "tax_id", "fund_name")
     path = f"{job_output(spark, 'report_history', root)}/history"
-    write_history(rows, path)
     wanted = [run_id_for(d) for d in days]
-    return (spark.read.parquet(path).where(F.col("run_id").isin(*wanted))
-            .select("run_id", "as_of", "fund_id", "quote_date", "value", "change_label",
-                    "tax_id", "fund_name"))
+    write_history(rows, path, runs=wanted)
+    return read_history(spark, path, rows.schema).where(F.col("run_id").isin(wanted))
 
 
 def sink_table(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
@@ -251,7 +250,7 @@ def table_digest(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
 def report_messages(spark: SparkSession, root: str, as_of=AS_OF, pct=PCT,
                     template: str = msg.DEFAULT_TEMPLATE) -> DataFrame:
     """Lines of each report's message: the evening's movers and stale funds, the morning's cover."""
-    v = VariationTables(Tables(spark, root), as_of, pct)
+    v = VariationTables(Tables(spark, root), as_of, pct, keep=False)
     evening = variation_message(spark, v.daily_movers, v.stale_funds, as_of, pct,
                                 run_id_for(as_of), template).select(
         F.lit("variation_report").alias("report"), "run_id", F.lit(as_date(as_of)).alias("as_of"),

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import re
+from decimal import Decimal
 
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -13,9 +16,11 @@ from fundwatch.operators import quotes as quotes_ops
 from fundwatch.operators import upsert
 from fundwatch.plans import loading, reports
 from fundwatch.plans import quotes as quotes_plans
+from fundwatch.session import job_output
 from fundwatch.sinks import writers
 from fundwatch.sinks.writers import read_back, read_bundle, write_bundle, write_history
 from fundwatch.sources.readers import SchemaMismatch, read_table
+from fundwatch.sources.schemas import ALL_TABLES, QUOTE_FEED
 from fundwatch.streaming import quotes as streams
 from tests.conftest import assert_same_rows, data_root
 
@@ -76,6 +81,58 @@ def test_history_rerun_replaces_only_that_run(spark, scratch_dir):
     assert counts == {"r1": 2, "r2": 4}
 
 
+def _feed_file(spark, folder, rows):
+    """quote_feed in ``folder`` from (fund, date, price) rows, beside real registers."""
+    feed = [(fund, "@VCOTA", dt.date.fromisoformat(day), Decimal(value),
+             dt.datetime(2024, 6, 28, 20)) for fund, day, value in rows]
+    spark.createDataFrame(feed, QUOTE_FEED.schema).write.mode("overwrite").parquet(
+        f"{folder}/quote_feed.parquet")
+    for name, table in (("fund_register", [("11", "ONE FUND", 1, 1)]), ("fund_account", [("11", 75)])):
+        spark.createDataFrame(table, ALL_TABLES[name].schema).write.mode("overwrite").parquet(
+            f"{folder}/{name}.parquet")
+
+
+def test_history_forgets_alerts_that_a_rerun_no_longer_has(spark, scratch_dir):
+    moved = [(7, "2024-06-27", 100), (7, "2024-06-28", 110)]
+    _feed_file(spark, scratch_dir, [(7, "2024-06-27", 100)])
+    assert reports.report_history(spark, scratch_dir).isEmpty()  # nothing was ever written
+    _feed_file(spark, scratch_dir, [(7, "2024-06-26", 90), *moved])
+    days = [dt.date(2024, 6, 27), dt.date(2024, 6, 28)]
+    found = reports.report_history(spark, scratch_dir, days).collect()
+    assert [(r.as_of, r.fund_id) for r in found] == [(d, "7") for d in days]
+    reports.variation_report(spark, scratch_dir)
+    _feed_file(spark, scratch_dir, [(7, "2024-06-26", 90), (7, "2024-06-27", 100)])
+    assert reports.report_history(spark, scratch_dir, days[1:]).isEmpty()
+    assert [r.as_of for r in reports.report_history(spark, scratch_dir, days).collect()] == days[:1]
+    counts = {r.table_name: r.row_count for r in reports.variation_report(spark, scratch_dir).collect()}
+    kept = f"{job_output(spark, 'variation_report', scratch_dir)}/history/registered_movers"
+    schema = spark.read.parquet(kept).schema
+    assert counts["registered_movers"] == 0 == writers.read_history(spark, kept, schema).count()
+
+
+def test_merges_read_only_the_partitions_they_touch(spark, scratch_dir, monkeypatch):
+    feed = read_table(spark, data_root("sf0.01"), "quote_feed").where("quote_date >= '2024-01-01'")
+    current, movers = f"{scratch_dir}/current", f"{scratch_dir}/movers"
+    upsert.upsert_quotes(feed, current)
+    upsert.refresh_movers(feed, current, movers)
+    read, replace, real = [], writers.replace_rows, upsert.read_current
+    monkeypatch.setattr(writers, "replace_rows",
+                        lambda df, *args: read.append(df) or replace(df, *args))
+    monkeypatch.setattr(upsert, "read_current", lambda *args: read.append(real(*args)) or read[-1])
+    day = feed.where("quote_date = '2024-04-01'")
+    upsert.upsert_quotes(day, current)
+    upsert.refresh_movers(day, current, movers)
+    months = []
+    for df in read:
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        filters = [f for f in re.findall(r"PartitionFilters: \[(.*?)\], ", plan) if "quote_month" in f]
+        months.append(sorted({m for f in filters for m in re.findall(r"\d{4}-\d\d-\d\d", f)}))
+    assert months == [["2024-04-01"], ["2024-03-01", "2024-04-01"]]
+    assert_same_rows(upsert.read_movers(spark, movers).where("as_of > '2024-01-02'"),
+                     f"SELECT * FROM ({loading.STREAM_MOVERS_SQL}) WHERE as_of > '2024-01-02'",
+                     data_root("sf0.01"))
+
+
 def test_report_history_tags_runs(spark):
     rows = reports.report_history(spark, data_root("sf0.1")).collect()
     assert rows and all(r.run_id == reports.run_id_for(r.as_of) for r in rows)
