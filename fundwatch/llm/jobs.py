@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundwatch.llm import (boilerplate, mixing, near_duplicates, packing, repetition, secret_scan,
+from fundwatch.llm import (boilerplate, language_id, mixing, near_duplicates, packing, repetition, secret_scan,
                            token_files, toxicity, vector_search)
 from fundwatch.llm.storage import new_folder, stored
 
@@ -97,3 +97,11 @@ def languages_and_rates(docs: DataFrame, labels: DataFrame, columns: list[str]
     known = mixing.with_domains(docs, domains, tokenizer_file("byte_bpe_50k.json"))
     known = stored(known.select(*dict.fromkeys([*columns, "n_tokens", "posterior"])), "languages")
     return known, mixing.fit_rates(known, domains, LANGUAGE_TARGETS, lowest=1.0)
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from two thirds of them."""
+    docs = table(spark, root, "documents")
+    model = language_id.learn(docs.where(~language_id.held_out()))
+    return language_id.with_languages(docs.select("doc_id", "text"), model).select(
+        "doc_id", language_id.held_out().alias("held_out"), "lang_pred", "score", "rejected")
