@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundwatch.llm import (boilerplate, language_id, mixing, near_duplicates, packing, repetition, secret_scan,
-                           token_files, toxicity, vector_search)
+from fundwatch.llm import (boilerplate, language_id, mixing, near_duplicates, packing, repetition,
+                           secret_scan, token_files, toxicity, vector_search)
 from fundwatch.llm.storage import new_folder, stored
 
 # Weights of the languages in a mixed corpus.

@@ -203,8 +203,9 @@ def collapse_runs(docs: DataFrame, batch_words: int = BATCH_WORDS) -> DataFrame:
                 rows = [[dict(zip(("start", "length", "period"), run)) for run in r.tolist()]
                         for r in runs]
                 texts = [_collapsed(words, r).decode() for words, r in zip(waiting, runs)]
+                ids = doc_ids.slice(done, len(waiting))
                 yield pa.RecordBatch.from_arrays(
-                    [doc_ids.slice(done, len(waiting)), pa.array(rows, RUN_TYPE), pa.array(texts, "string")],
+                    [ids, pa.array(rows, RUN_TYPE), pa.array(texts, "string")],
                     ["doc_id", "runs", "collapsed"])
                 done, waiting, size = done + len(waiting), [], 0
 

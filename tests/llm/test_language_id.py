@@ -67,7 +67,7 @@ def test_unseen_documents_get_their_language(spark):
 
 
 def test_odd_texts_and_missing_labels(spark):
-    texts = [None, "", "12 ½ ² _ !", "a", "the " * 50_000, "日本語", "xqzkw jjqxz vvkqj"]
+    texts = [None, "", "12 ½ ² _ !", "a", "the house and this other thing with " * 10_000, "日本語", "xqzkw jjqxz vvkqj"]
     docs = spark.createDataFrame([(k, t, "old") for k, t in enumerate(texts)],
                                  "doc_id long, text string, score string")
     words = {"en": "the house and this other thing with", "de": "das haus und dieses andere ding mit"}
