@@ -27,12 +27,16 @@ def _lines(text: Column | str = "text") -> Column:
 
 
 def _occurrences(docs: DataFrame, passage_words: int | None = None) -> DataFrame:
-    """(doc_id, site, place, line, passage) of every line that isn't blank; line is a hash."""
+    """(doc_id, version, site, place, line, passage) of every line that isn't blank.
+
+    version and line are hashes of the text and of the line.
+    """
     passage = F.lit(False) if passage_words is None else (
         F.regexp_count("line", F.lit(r"\S+")) > passage_words)
-    return (docs.select("doc_id", F.col("source").alias("site"), F.posexplode(_lines()).alias(
-                "place", "line"))
-            .select("doc_id", "site", "place", F.trim("line").alias("line"))
+    # The text's hash comes first: beside the lines it would be worked out for each of them.
+    return (docs.select("doc_id", F.xxhash64("text").alias("version"), F.col("source").alias("site"), "text")
+            .select("doc_id", "version", "site", F.posexplode(_lines()).alias("place", "line"))
+            .select("doc_id", "version", "site", "place", F.trim("line").alias("line"))
             .where("line != ''").withColumn("passage", passage)
             .withColumn("line", F.xxhash64("line")))
 
@@ -65,14 +69,20 @@ def remove_boilerplate(docs: DataFrame, fewest_sites: int = FEWEST_SITES,
     Such a line stays in the document with the least doc_id that has it, as often as it
     occurs there. Adds ``n_removed``; other columns stay, an existing n_removed is replaced. Null
     and empty texts stay as they are, and so does the order of the lines that are kept. Rows that
-    repeat a doc_id are treated alike.
+    repeat a doc_id count as one document, but each loses only lines that it has itself.
     """
     lines = widespread_lines(docs, fewest_sites, passage_words)
-    hits = (_occurrences(docs).join(lines, "line").where(F.col("doc_id") != F.col("first_doc"))
-            .groupBy("doc_id").agg(F.collect_set("place").alias("gone")))
-    kept = F.array_join(F.filter(_lines(), lambda _, k: ~F.array_contains("gone", k)), "\n")
-    return (docs.drop("n_removed", "gone").join(hits, "doc_id", "left")
-            .withColumn("text", F.when(F.col("gone").isNull(), F.col("text")).otherwise(kept))
-            .withColumn("n_removed", F.when(F.col("gone").isNull(), 0)
-                        .otherwise(F.size("gone")).cast("long"))
-            .drop("gone"))
+    hits = stored(_occurrences(docs).join(lines, "line").where(F.col("doc_id") != F.col("first_doc"))
+                  .groupBy("doc_id", "version").agg(F.sort_array(F.collect_set("place")).alias("gone")),
+                  "repeated-lines")
+    # One byte for each line up to the last that goes, so that telling a line takes one look.
+    marks = F.transform("gone", lambda place, k: F.concat(F.repeat(F.lit("0"), place - F.coalesce(
+        F.get("gone", k - 1), F.lit(-1)) - 1), F.lit("1")))
+    marks = F.array_join(marks, "").cast("binary")
+    hits = hits.select("doc_id", "version", marks.alias("marks"), F.size("gone").alias("n_gone"))
+    kept = F.array_join(F.filter(_lines(), lambda _, k: F.substring("marks", k + 1, 1) != F.lit(b"1")), "\n")
+    return (docs.drop("n_removed", "marks", "n_gone", "version")
+            .withColumn("version", F.xxhash64("text")).join(hits, ["doc_id", "version"], "left")
+            .withColumn("text", F.when(F.col("marks").isNull(), F.col("text")).otherwise(kept))
+            .withColumn("n_removed", F.coalesce("n_gone", F.lit(0)).cast("long"))
+            .drop("marks", "n_gone", "version"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fundwatch.llm.storage import stored
@@ -44,29 +44,22 @@ RULES = (
     Rule("signed_claims", r"eyJ[A-Za-z0-9_-]{10,}\.eyJ[A-Za-z0-9_-]{10,}\.[A-Za-z0-9_-]{10,}"),
 )
 FINDING = "struct<rule:string,start:long,end:long>"
+MATCHES = "array<struct<rule:string,nth:int,gap:int,length:int,passes:boolean>>"
 LEDGER = f"blob binary, rules array<string>, findings array<{FINDING}>"
 
 
-def _find(text: Column, rule: Rule) -> Column:
-    """Findings of one rule: leftmost matches that don't overlap, places in code points."""
+def _matches(text: Column, rule: Rule) -> Column:
+    """Leftmost matches of one rule that don't overlap: their number, length and distance from the
+    match before, in code points."""
     gaps = F.transform(F.split(text, rule.pattern), F.length)
-    whole, measured = (F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group))
+    whole, measured = (F.transform(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(group)), F.length)
                        for group in (0, rule.group))
-    matches = F.transform(whole, lambda match, k: F.struct(
-        F.get(gaps, k).alias("gap"), F.length(match).alias("length"),
-        (F.length(F.get(measured, k)) >= rule.least).alias("passes")))
-
-    def step(state: Column, match: Column) -> Column:
-        start = state["at"] + match["gap"]
-        end = start + match["length"]
-        finding = F.struct(F.lit(rule.name).alias("rule"), start.alias("start"), end.alias("end"))
-        return F.struct(end.alias("at"), F.when(match["passes"], F.concat(
-            state["found"], F.array(finding))).otherwise(state["found"]).alias("found"))
-
-    none = F.array().cast(f"array<{FINDING}>")
-    start = F.struct(F.lit(0).cast("long").alias("at"), none.alias("found"))
-    return F.when(text.rlike(rule.pattern), F.aggregate(
-        matches, start, step, lambda state: state["found"])).otherwise(none)
+    found = F.arrays_zip(gaps.alias("gap"), whole.alias("length"), measured.alias("measured"))
+    matches = F.transform(found, lambda m, k: F.struct(
+        F.lit(rule.name).alias("rule"), k.alias("nth"), m["gap"].alias("gap"),
+        m["length"].alias("length"), (m["measured"] >= rule.least).alias("passes")))
+    # The last gap is the text after the last match.
+    return F.filter(matches, lambda m: m["length"].isNotNull())
 
 
 def read_ledger(spark: SparkSession, folder: str) -> DataFrame:
@@ -88,10 +81,20 @@ def scan_unseen(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULE
     due = blobs.join(seen, "blob", "left").select(
         "blob", "text", F.array_except(names, F.coalesce("seen", F.array().cast("array<string>")))
         .alias("rules")).where(F.size("rules") > 0)
-    none = F.array().cast(f"array<{FINDING}>")
-    found = F.concat(*[F.when(F.array_contains("rules", r.name), _find(F.col("text"), r))
-                     .otherwise(none) for r in rules])
-    due.select("blob", "rules", found.alias("findings")).write.mode("append").parquet(folder)
+    none = F.array().cast(MATCHES)
+    matches = F.concat(*[
+        F.when(F.array_contains("rules", r.name) & F.col("text").rlike(r.pattern),
+               _matches(F.col("text"), r)).otherwise(none) for r in rules])
+    # Stored, so that texts are read once. A match's place is the sum of all before it, which a window
+    # gives in one pass however many a text has.
+    read = stored(due.select("blob", "rules", matches.alias("matches")), "secret-matches")
+    end = F.sum(F.col("gap") + F.col("length")).over(Window.partitionBy("blob", "rule").orderBy("nth"))
+    found = (read.select("blob", F.inline("matches")).withColumn("end", end).where("passes")
+             .groupBy("blob").agg(F.collect_list(F.struct(
+                 "rule", (F.col("end") - F.col("length")).alias("start"), "end")).alias("findings")))
+    findings = F.coalesce("findings", F.array().cast(f"array<{FINDING}>")).alias("findings")
+    read.select("blob", "rules").join(found, "blob", "left").select("blob", "rules", findings).write.mode(
+        "append").parquet(folder)
 
 
 def scan_secrets(versions: DataFrame, folder: str, rules: tuple[Rule, ...] = RULES) -> DataFrame:

@@ -6,6 +6,7 @@ import os
 import random
 import re
 import struct
+import time
 import uuid
 import zlib
 from collections import Counter
@@ -147,6 +148,51 @@ def test_passages_of_two_documents_stay_in_the_first_only(spark):
     assert [r.n_removed for r in rows] == [0, 1, 0, 1, 1]
 
 
+def test_rows_of_one_id_lose_only_their_own_lines(spark):
+    note = "All rights reserved."
+    texts = [f"own {k}\n{note}" for k in range(6)] + [f"{note}\nonly here", "one\nonly there"]
+    docs = documents(spark, texts, [f"s{k}" for k in range(6)] + ["s6", "s7"]).withColumn(
+        "doc_id", F.least("doc_id", F.lit(6)))
+    rows = boilerplate.remove_boilerplate(docs).where("doc_id = 6").collect()
+    assert {(r.text, r.n_removed) for r in rows} == {("only here", 1), (texts[7], 0)}
+
+
+@pytest.mark.parametrize("job", ["lines", "secrets"])
+def test_time_follows_the_length_of_a_text(spark, scratch_dir, job):
+    """Texts full of repeated lines, or of checksums, ten times as long take about ten times as long."""
+    def seconds(n):
+        text = F.array_join(F.transform(F.sequence(F.lit(1), F.lit(n)), lambda k: F.sha1(k.cast("string"))), "\n")
+        docs = spark.range(6).select(F.col("id").alias("doc_id"), F.col("id").alias("source"), text.alias("text"))
+        started = time.perf_counter()
+        if job == "lines":
+            found = boilerplate.remove_boilerplate(docs).agg(F.sum("n_removed")).first()[0]
+            assert found == 5 * n
+        else:
+            found = secret_scan.scan_secrets(docs, f"{scratch_dir}/{uuid.uuid4().hex}")
+            ends = found.select(F.size("findings"), F.array_max("findings.end")).distinct().collect()
+            assert [tuple(r) for r in ends] == [(n, 41 * n - 1)]
+        return time.perf_counter() - started
+
+    seconds(1000)
+    short = seconds(10_000)
+    assert seconds(100_000) < 20 * short
+
+
+def test_secrets_match_a_plain_search(spark, scratch_dir):
+    # Made-up credentials in random order between words, signs and astral letters.
+    rng, texts = random.Random(5), []
+    parts = ["password: ab", "token='abcdefgh1'", "api_key = a/b+c=d.e-f", "Secret:xyz", "AKIA" + "Z9" * 9,
+             "AKIA" + "B" * 15, "0f" * 12, "a1" * 11, "𝔸é", "\n", " ", "word", '"', "TOKEN=" + "9" * 30]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(150)]
+    patterns = {"assign": (r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([\w+/.=-]+)""",
+                           re.I | re.A, 1, 6), "access": (r"AKIA[A-Z0-9]+", 0, 0, 20), "hex": ("[0-9a-f]+", 0, 0, 24)}
+    scanned = secret_scan.scan_secrets(documents(spark, texts), scratch_dir)
+    for r in scanned.collect():
+        want = {(kind, m.start(), m.end()) for kind, (pattern, flags, group, least) in patterns.items()
+                for m in re.finditer(pattern, texts[r.doc_id], flags) if len(m[group]) >= least}
+        assert {tuple(f) for f in r.findings if f.kind in patterns} == want
+
+
 def test_corpus_drops_near_copies_whole_and_then_repeated_passages(spark):
     passage, others = " ".join(prose(1, 60)), [" ".join(prose(k, 40)) for k in range(2, 12)]
     texts = ["\n".join([passage, *others]), "\n".join([passage, *others[:-1], "another end"]),
