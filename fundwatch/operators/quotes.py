@@ -11,8 +11,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fundwatch.functions.cleaning import drop_incomplete
 from fundwatch.functions.dates import as_date, is_weekday, trailing_month
-from fundwatch.functions.labels import breaches, change_label, change_pct
+from fundwatch.functions.labels import breaches, change_label, change_pct, decimal_lit
 from fundwatch.operators.feed import SHARE_PRICE, current_feed, share_prices
 
 CHANGE_COLUMNS = ["fund_id", "quote_date", "value", "prev_value", "change_pct", "change_label"]
@@ -251,3 +252,27 @@ def quote_gaps(feed: DataFrame) -> DataFrame:
         F.lead("quote_date").over(per_fund).alias("resumed_on"),
         (F.coalesce(before_next, F.col("total")) - F.col("number")).alias("missing_days"))
     return gaps.where(F.col("missing_days") > 0)
+
+
+# Series whose values must agree on every date: price times count is the fund's net assets.
+NET_ASSET_SERIES = {"share_price": SHARE_PRICE, "share_count": "@QTDCOTAS", "net_assets": "@PL"}
+
+
+def net_asset_differences(feed: DataFrame, pct=3) -> DataFrame:
+    """Dates on which share price times share count misses net assets by ``pct`` percent or more.
+
+    Only dates with all three values count. The series are read in one pass and brought side by side
+    by one aggregation.
+    """
+    names = list(NET_ASSET_SERIES)
+    rows = current_feed(feed.where(F.col("index_code").isin(*NET_ASSET_SERIES.values())))
+    sides = rows.groupBy("fund_id", "quote_date").agg(*[
+        F.max(F.when(F.col("index_code") == code, F.col("value"))).alias(name)
+        for name, code in NET_ASSET_SERIES.items()])
+    miss = F.col("share_price") * F.col("share_count") - F.col("net_assets")
+    size = F.abs("net_assets")
+    found = drop_incomplete(sides, names).withColumn("miss", miss).where(
+        (F.col("miss") != 0) & (F.abs("miss") * 100 >= size * decimal_lit(pct)))
+    share = F.try_divide(F.col("miss").cast("double"), size.cast("double")) * 100
+    return found.select(F.col("fund_id").cast("string").alias("fund_id"), "quote_date", *names,
+                        share.alias("difference_pct"))

@@ -2,15 +2,24 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundwatch.functions.cleaning import remap_codes
+from fundwatch.operators import changes, collateral, statements
 from fundwatch.operators import positions as pos
 from fundwatch.operators import quotes as q
 from fundwatch.operators.registry import DEFAULT_CODE_MAPPING
 from fundwatch.plans.quotes import AS_OF
 from fundwatch.plans.registry import LATEST_MAPPED_SQL
-from fundwatch.sources.readers import Tables
+from fundwatch.sinks.writers import read_back, write_table
+from fundwatch.sources.readers import Tables, bind
+from fundwatch.sources.schemas import ALL_TABLES
+
+# The column of each position book that holds the client.
+CLIENT_KEYS = {spec.book: spec.key for spec in pos.EXTRACTS.values()}
 
 
 def _extract(spark: SparkSession, root: str, spec: pos.Extract) -> DataFrame:
@@ -114,6 +123,37 @@ def held_fund_valuation(spark: SparkSession, root: str, as_of=AS_OF) -> DataFram
     return pos.held_fund_valuation(pos.extract(t.fund_pos, pos.FUNDS, t.watch_list), latest)
 
 
+def holding_value_history(spark: SparkSession, root: str, as_of=AS_OF,
+                          mapping: dict[str, str] | None = None) -> DataFrame:
+    """Every value that each client's fund holdings had in the past month, by prices known then."""
+    t = Tables(spark, root)
+    known = statements.known_prices(t.quote_feed, *statements.period_of(as_of),
+                                    DEFAULT_CODE_MAPPING if mapping is None else mapping)
+    return statements.holding_values(known, t.fund_pos)
+
+
+def collateral_allotment(spark: SparkSession, root: str) -> DataFrame:
+    """Which pledged asset covers which required collateral, what is free and what is uncovered."""
+    t = Tables(spark, root)
+    return collateral.collateral_allotment(t.collateral_pos, t.pledged_asset)
+
+
+def book_changes(earlier: dict[str, DataFrame], later: dict[str, DataFrame], out: str) -> DataFrame:
+    """Per book and client, the rows added and removed between two deliveries of the books.
+
+    Deliveries map each book's name to its table; both are bound to the declared schemas, so a missing
+    or mistyped column fails. The changed rows themselves are written below ``out``, a table for each
+    book, for review or for sending on.
+    """
+    counts = []
+    for name, key in CLIENT_KEYS.items():
+        before, after = (bind(books[name], ALL_TABLES[name]) for books in (earlier, later))
+        path = write_table(changes.row_changes(before, after), f"{out}/{name}")
+        found = read_back(before.sparkSession, path)
+        counts.append(changes.change_counts(found, key).select(F.lit(name).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, counts)
+
+
 # Reference SQL, written per extract with ``IN`` subqueries and chained
 # FULL JOINs with explicit key coalescing.
 _WATCHED = "IN (SELECT client_id FROM watch_list)"
@@ -269,3 +309,60 @@ SELECT client_id, book, instrument, CAST(sum(quantity) AS DECIMAL(38, 8)) AS qua
        CAST(sum(amount) AS DECIMAL(38, 2)) AS amount, count(*) AS row_count,
        client_id IN (SELECT client_id FROM watch_list) AS watched
 FROM lines GROUP BY client_id, book, instrument"""
+
+# Every moment of the period at which a row arrives, and the price known then.
+HOLDING_VALUE_HISTORY_SQL = """
+WITH feed AS (
+  SELECT CASE fund_id WHEN 9001 THEN '10007' ELSE CAST(fund_id AS VARCHAR) END AS fund_id,
+         quote_date, value, received_at FROM quote_feed
+  WHERE index_code = '@VCOTA' AND received_at < TIMESTAMPTZ '2024-06-29 00:00:00+00'),
+moments AS (
+  SELECT DISTINCT fund_id, greatest(received_at, TIMESTAMPTZ '2024-05-28 00:00:00+00') AS at FROM feed),
+seen AS (
+  SELECT m.fund_id, m.at, f.quote_date,
+         first(f.value ORDER BY f.received_at DESC, f.value DESC NULLS LAST) AS value
+  FROM moments m JOIN feed f ON f.fund_id = m.fund_id AND f.received_at <= m.at
+  GROUP BY ALL),
+known AS (
+  SELECT m.fund_id, m.at, max(s.quote_date) AS quote_date, arg_max(s.value, s.quote_date) AS value
+  FROM moments m LEFT JOIN seen s ON s.fund_id = m.fund_id AND s.at = m.at AND s.value IS NOT NULL
+  GROUP BY ALL),
+changed AS (
+  SELECT fund_id, at, quote_date, value FROM (
+    SELECT *, lag(at) OVER (PARTITION BY fund_id ORDER BY at) AS prev_at,
+           lag(quote_date) OVER (PARTITION BY fund_id ORDER BY at) AS prev_date,
+           lag(value) OVER (PARTITION BY fund_id ORDER BY at) AS prev_value FROM known)
+  WHERE prev_at IS NULL OR quote_date IS DISTINCT FROM prev_date OR value IS DISTINCT FROM prev_value),
+spans AS (
+  SELECT *, coalesce(lead(at) OVER (PARTITION BY fund_id ORDER BY at),
+                     TIMESTAMPTZ '2024-06-29 00:00:00+00') AS until FROM changed),
+held AS (
+  SELECT codigo AS client_id, CAST(codigofundosinacor AS VARCHAR) AS fund_id,
+         CAST(sum(qtdcotas) AS DECIMAL(30, 8)) AS shares FROM fund_pos GROUP BY ALL)
+SELECT client_id, fund_id, at AS known_from, until AS known_until, quote_date, value, shares,
+       CAST(shares AS DOUBLE) * CAST(value AS DOUBLE) AS market_value
+FROM spans JOIN held USING (fund_id) WHERE value IS NOT NULL"""
+
+COLLATERAL_ALLOTMENT_SQL = """
+WITH r AS (
+  SELECT cod_cli AS client_id, id, garantia_requerida AS amount,
+         sum(garantia_requerida) OVER (PARTITION BY cod_cli ORDER BY id) AS until
+  FROM collateral_pos WHERE garantia_requerida > 0),
+a AS (
+  SELECT cod AS client_id, id, valor AS amount,
+         sum(valor) OVER (PARTITION BY cod ORDER BY datadeposito, id) AS until
+  FROM pledged_asset WHERE valor > 0),
+shared AS (
+  SELECT client_id, r.id AS requirement_id, a.id AS asset_id,
+         least(r.until, a.until) - greatest(r.until - r.amount, a.until - a.amount) AS amount
+  FROM r JOIN a USING (client_id))
+SELECT client_id, requirement_id, asset_id, CAST(amount AS DECIMAL(30, 2)) AS amount
+FROM shared WHERE amount > 0
+UNION ALL
+SELECT client_id, id, NULL, amount - coalesce((SELECT sum(amount) FROM shared s
+                                               WHERE s.requirement_id = r.id AND s.amount > 0), 0) AS rest
+FROM r WHERE rest > 0
+UNION ALL
+SELECT client_id, NULL, id, amount - coalesce((SELECT sum(amount) FROM shared s
+                                               WHERE s.asset_id = a.id AND s.amount > 0), 0) AS rest
+FROM a WHERE rest > 0"""

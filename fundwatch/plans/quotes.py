@@ -96,6 +96,11 @@ def quote_gaps(spark: SparkSession, root: str) -> DataFrame:
     return q.quote_gaps(Tables(spark, root).quote_feed)
 
 
+def net_asset_check(spark: SparkSession, root: str, pct=PCT) -> DataFrame:
+    """Share prices that contradict the fund's own net assets and share count, on any date."""
+    return q.net_asset_differences(Tables(spark, root).quote_feed, pct)
+
+
 # Reference SQL. ``current`` applies the current-feed rule with a window,
 # ``changes`` joins each quote to the row one calendar day earlier, and the
 # label's tenths are computed on integers scaled by 10^8.
@@ -224,3 +229,14 @@ SELECT CAST(fund_id AS VARCHAR) AS fund_id, quote_date AS last_quote, following
        count(*) AS missing_days
 FROM steps JOIN market ON d > quote_date AND (following IS NULL OR d < following)
 GROUP BY ALL"""
+
+NET_ASSET_CHECK_SQL = f"""WITH {CURRENT_FEED_SQL},
+sides AS (
+  SELECT CAST(p.fund_id AS VARCHAR) AS fund_id, p.quote_date, p.value AS share_price,
+         c.value AS share_count, n.value AS net_assets,
+         CAST(p.value AS DOUBLE) * CAST(c.value AS DOUBLE) - CAST(n.value AS DOUBLE) AS miss
+  FROM current p JOIN current c USING (fund_id, quote_date) JOIN current n USING (fund_id, quote_date)
+  WHERE p.index_code = '@VCOTA' AND c.index_code = '@QTDCOTAS' AND n.index_code = '@PL')
+SELECT fund_id, quote_date, share_price, share_count, net_assets,
+       miss / nullif(abs(CAST(net_assets AS DOUBLE)), 0) * 100 AS difference_pct
+FROM sides WHERE miss <> 0 AND abs(miss) * 100 >= 3 * abs(CAST(net_assets AS DOUBLE))"""
