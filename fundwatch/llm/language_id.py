@@ -24,6 +24,7 @@ from fundwatch.llm.storage import values
 ORDER = 4
 WORD = re.compile(r"[^\W\d_]+")
 MOST_LABELLED = 4000  # labelled texts to learn from, about, for each language
+MOST_LANGUAGES = 200
 ACCEPTED = 0.995  # share of a language's own texts that the rejection lets pass
 UNKNOWN = "und"
 MOST_KEPT = 150_000
@@ -131,19 +132,23 @@ def _together(columns: list[tuple[np.ndarray, np.ndarray]], default: float
     return keys, out
 
 
-def learn(docs: DataFrame, most_labelled: int = MOST_LABELLED) -> Languages | None:
+def learn(docs: DataFrame, most_labelled: int = MOST_LABELLED,
+          most_languages: int = MOST_LANGUAGES) -> Languages | None:
     """Models from ``docs`` (doc_id, text, lang); null languages are skipped. None without any text.
 
-    About ``most_labelled`` texts of each language are used, chosen by a hash of doc_id: three
-    quarters to learn from, the rest to find the highest cross-entropy that passes. N-grams are counted
-    on the executors; what comes back is bounded by that sample.
+    The ``most_languages`` languages with most texts are learnt, each from about ``most_labelled`` texts
+    chosen by a hash of doc_id: three quarters to learn from, the rest to find the highest cross-entropy
+    that passes. Each language's share of texts is part of the filter on the scan, so no text is moved.
+    N-grams are counted on the executors; what comes back is bounded by that sample.
     """
-    labelled = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
-    shares = labelled.groupBy("lang").agg(
-        F.least(F.lit(1.0), most_labelled / F.count("*")).alias("share"))
+    labelled = docs.where("lang IS NOT NULL")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(most_languages)
+    shares = [F.lit(x) for lang, n in sizes.collect() for x in (lang, min(1.0, most_labelled / n))]
+    if not shares:
+        return None
     lot = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    sample = labelled.withColumn("lot", lot).join(shares, "lang").where("lot < share").select(
-        "lang", "text", (F.col("lot") < 0.75 * F.col("share")).alias("taught"))
+    share = F.try_element_at(F.create_map(*shares), F.col("lang"))
+    sample = labelled.where(lot < share).select("lang", "text", (lot < 0.75 * share).alias("taught"))
 
     def count(batches):
         for batch in batches:
