@@ -67,7 +67,7 @@ def fit_windows(sizes: list[int], capacity: int) -> list[list[int]]:
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = WINDOW,
                    largest_tail: int = LARGEST_TAIL, group_pieces: int = GROUP_PIECES,
-                   special_strings: bool = True) -> DataFrame:
+                   special_strings: bool = True, keep_words: bool = True) -> DataFrame:
     """Pieces of all ``docs`` (doc_id, text) in windows of at most ``window`` tokens.
 
     A document is its text's ids and ``end_id``; a null text counts as empty. What fills a whole
@@ -75,7 +75,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
     balanced over shared windows, ``group_pieces`` at a time. Each task packs the documents it
     reads: nothing is shuffled, and a repeated task gives the same windows. Repeated rows are
     packed as often as they occur. Special strings inside a text, such as the end mark's, get their
-    own ids unless ``special_strings`` is False; then they are ordinary text.
+    own ids unless ``special_strings`` is False; then they are ordinary text. Workers keep the words
+    they have encoded for their next task; with ``keep_words`` False they free that memory instead.
 
     Returns doc_id, start (the document's ids before the piece), length, doc_tokens,
     sequence_id, offset (place in the window) and ids (little-endian u32 bytes).
@@ -125,6 +126,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int = W
             settle()
         if rows:
             yield out()
+        if not keep_words:
+            encoder.cache_clear()
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         pack, "doc_id long, start long, length long, doc_tokens long, sequence_id long, "

@@ -17,7 +17,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.llm.storage import values
-from fundwatch.llm.tokens import encoder
 
 WORD = re.compile(r"[^\W\d_]+")
 MOST_LABELLED = 20_000
@@ -130,7 +129,6 @@ def train(docs: DataFrame, labels: DataFrame, most_labelled: int = MOST_LABELLED
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled))
 
     def reduce(batches):
-        encoder.cache_clear()  # an earlier job's words may still fill the worker's memory
         for batch in batches:
             sets = [features_of(text) for text in values(batch.column(0))]
             yield pa.RecordBatch.from_arrays(
