@@ -60,7 +60,7 @@ def mix_languages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 def pack(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Pieces of all documents in windows of 1,024 tokens, with their ids."""
     return packing.pack_documents(docs, jobs.tokenizer_file("byte_bpe_50k.json"), end_id=50256,
-                                  special_strings=False)
+                                  special_strings=False, keep_words=False)
 
 
 STAGES = [

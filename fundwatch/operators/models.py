@@ -65,7 +65,7 @@ def quote_anomalies(feed: DataFrame, as_of, threshold: float = 3.5, min_history:
         breaches("value", "prev_value", pct).alias("fixed_alert"))
 
 
-FEATURES = ["days_since_last", "quotes_4w", "quotes_12w", "mean_lag_hours", "weekday_gap_4w"]
+FEATURES = ["days_since_last", "quotes_4w", "quotes_12w", "mean_lag_hours"]
 # Days of deliveries that describe a fund at a snapshot.
 HISTORY_DAYS = 84
 
@@ -101,8 +101,7 @@ def stop_features(feed: DataFrame, snapshot_dates: list[dt.date],
         F.count(F.when(recent4, 1)).cast("double").alias("quotes_4w"),
         F.count(F.lit(1)).cast("double").alias("quotes_12w"),
         F.coalesce(F.avg(F.when(recent4, lag)), F.lit(0.0)).alias("mean_lag_hours"))
-    feats = feats.where(F.col("days_since_last") < 7).withColumn(
-        "weekday_gap_4w", F.greatest(F.lit(20.0) - F.col("quotes_4w"), F.lit(0.0)))
+    feats = feats.where(F.col("days_since_last") < 7)
     follows = F.filter(dates, lambda d: (q > d) & (q <= F.date_add(d, horizon_days)))
     published = (current_feed(rows).where(F.col("value").isNotNull())
                  .select("fund_id", F.explode(follows).alias("as_of")).distinct()
@@ -147,18 +146,36 @@ def stop_probability(model, rows: DataFrame) -> DataFrame:
                                                                       "prediction")
 
 
+def best_cutoff(scored: DataFrame, steps: int = 1000) -> float:
+    """The probability from which on a flag catches stops best, by the F1 score on ``scored`` rows.
+
+    Stops are rare, so their probabilities stay far below a half. Rows are counted by probability in
+    ``steps`` steps; only those counts reach the driver. Without any stop there is no cutoff: 1.
+    """
+    counts = scored.groupBy(F.floor(F.col("stop_probability") * steps).alias("step")).agg(
+        F.count("*").alias("n"), F.sum("stopped").alias("stops")).orderBy(F.desc("step")).collect()
+    total, flagged, caught, best = sum(r.stops for r in counts), 0, 0.0, (0.0, 1.0)
+    for r in counts:
+        flagged, caught = flagged + r.n, caught + r.stops
+        best = max(best, (2 * caught / (flagged + total), r.step / steps))
+    return best[1]
+
+
 def stale_risk(feed: DataFrame, as_of, training_weeks: int = 52, horizon_days: int = 7,
-               cutoff: float = 0.5) -> DataFrame:
+               cutoff: float | None = None) -> DataFrame:
     """Probability that each active fund publishes no quote in the week after ``as_of``.
 
     Trained on weekly snapshots of the ``training_weeks`` before ``as_of``
-    whose horizon has fully elapsed, then applied to the as-of date.
+    whose horizon has fully elapsed, then applied to the as-of date. Funds are flagged from ``cutoff``
+    on, by default the one that flags best on the training snapshots.
     """
     end = as_date(as_of)
     last_train = end - dt.timedelta(days=horizon_days + 1)
     snaps = weekly_snapshots(last_train - dt.timedelta(weeks=training_weeks), last_train)
     training = stop_features(feed, snaps, horizon_days)
     model = fit_stop_model(training)
+    if cutoff is None:
+        cutoff = best_cutoff(stop_probability(model, training))
     current = stop_features(feed, [end], horizon_days).drop("stopped")
     scored = stop_probability(model, current)
     return scored.select(F.col("fund_id").cast("string").alias("fund_id"), "as_of", *FEATURES,

@@ -58,6 +58,24 @@ def test_stop_model_ranks_held_out_snapshots(spark):
     assert auc >= 0.8, auc
     assert auc > by_recency
     assert held_out.where("days_since_last >= 7").count() == 0
+    cutoff = models.best_cutoff(models.stop_probability(model, models.stop_features(feed, train_dates)))
+    flagged, caught = 0, 0
+    for row in held_out.select("probability", "stopped").collect():
+        if row.probability[1] >= cutoff:
+            flagged, caught = flagged + 1, caught + row.stopped
+    late = held_out.where("days_since_last >= 3").agg({"*": "count", "stopped": "sum"}).first()
+    stops, n = held_out.where("stopped = 1").count(), held_out.count()
+    figures = f"{caught} of {flagged} flagged stop, {stops} of {n} in all; three days late: {late}"
+    print(figures)
+    assert 0 < flagged < n / 20 and caught / flagged > 20 * stops / n, figures
+
+
+def test_cutoff_balances_missed_stops_and_false_flags(spark):
+    rows = [(0.06, 1.0), (0.05, 1.0), (0.045, 0.0), (0.04, 1.0)] + [(0.01, 0.0)] * 20 + [(0.01, 1.0)]
+    scored = spark.createDataFrame(rows, "stop_probability double, stopped double")
+    assert models.best_cutoff(scored) == 0.04
+    assert models.best_cutoff(scored.where("stopped = 0")) == 1.0
+    assert models.best_cutoff(scored.limit(0)) == 1.0
 
 
 def test_stop_features_see_only_what_had_arrived(spark):
