@@ -16,7 +16,12 @@ from pyspark.sql import functions as F
 from fundwatch.llm.storage import stored
 
 FANOUT = 8
-PATH = "array<struct<left:string,right:string>>"
+PATH = "array<struct<left:binary,right:binary>>"
+
+
+def _text(digests: Column | str) -> Column:
+    """Digests as nodes are made from them: lowercase hex text, one behind the other."""
+    return F.lower(F.hex(digests))
 
 
 def row_digest(*values: Column | str) -> Column:
@@ -33,12 +38,13 @@ def fold(leaf: Column | str, path: Column | str = "path") -> Column:
     """The table's top as it follows from a leaf and its siblings on the way up."""
     start = F.col(leaf) if isinstance(leaf, str) else leaf
     return F.aggregate(path, start, lambda node, level: F.sha2(
-        F.concat(level["left"], node, level["right"]), 256))
+        F.concat(_text(level["left"]), node, _text(level["right"])), 256))
 
 
 def proof_digest(path: Column | str = "path") -> Column:
     """Digest of all siblings in a proof, level by level, from left to right."""
-    return F.sha2(F.array_join(F.transform(path, lambda x: F.concat(x["left"], x["right"])), ""), 256)
+    return F.sha2(F.array_join(F.transform(
+        path, lambda x: _text(F.concat(x["left"], x["right"]))), ""), 256)
 
 
 def with_proofs(leaves: DataFrame, group: str, order: str, fanout: int = FANOUT) -> DataFrame:
@@ -48,11 +54,11 @@ def with_proofs(leaves: DataFrame, group: str, order: str, fanout: int = FANOUT)
     the order of their names. Null comes first in either. A group with one leaf has that leaf as its
     subroot, and a table of one group has that subroot as its root. Repeated rows are leaves of their
     own. Other columns stay, such as digests of rows received later, which ``fold`` can then check;
-    subroot, root and path are replaced. An empty table has no rows and no root.
+    subroot, root and path, which holds bytes, are replaced. An empty table has no rows and no root.
     """
     tree = F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit(""))
     mine = leaves.drop("subroot", "root", "path")
-    rows = mine.select(F.struct("*").alias("row"), tree.alias("tree"), F.col("leaf").alias("digest"))
+    rows = mine.select(F.struct("*").alias("row"), tree.alias("tree"), F.unhex("leaf").alias("digest"))
     # Digests are stored first: putting rows in order reads them twice.
     rows = stored(rows, "leaves")
     lower, tops = _paths(_numbered(rows, f"row.{order}"), fanout)
@@ -60,8 +66,8 @@ def with_proofs(leaves: DataFrame, group: str, order: str, fanout: int = FANOUT)
         F.col("tree").alias("name")).alias("row")), "subroots")
     upper, _ = _paths(_numbered(groups, "row.name"), fanout)
     upper = upper.select(F.col("row.name").alias("tree"), F.col("path").alias("rest"),
-                         F.col("top").alias("root"))
-    return lower.join(upper, "tree").select("row.*", F.col("top").alias("subroot"), "root",
+                         _text("top").alias("root"))
+    return lower.join(upper, "tree").select("row.*", _text("top").alias("subroot"), "root",
                                             F.concat("path", "rest").alias("path"))
 
 
@@ -86,7 +92,7 @@ def _numbered(nodes: DataFrame, order: str) -> DataFrame:
 
 
 def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
-    """``nodes`` with the digests of their siblings to the left and to the right, as text."""
+    """``nodes`` with the digests of their siblings to the left and to the right."""
     slot = F.col("place") % fanout
     first = F.col("place") - slot
     last = F.least(first + fanout, F.col("size")) - 1
@@ -98,7 +104,8 @@ def _with_siblings(nodes: DataFrame, fanout: int) -> DataFrame:
 
     def side(of) -> Column:
         found = F.filter("siblings", lambda s: of(s["sender"], F.col("place")))
-        return F.coalesce(F.array_join(F.transform(found, lambda s: s["digest"]), ""), F.lit(""))
+        return F.aggregate(F.coalesce(found, F.array().cast("array<struct<sender:long,digest:binary>>")),
+                           F.lit(b""), lambda all_, s: F.concat(all_, s["digest"]))
 
     return nodes.join(sent, ["tree", "place"], "left").select(
         *nodes.columns, side(lambda a, b: a < b).alias("left"), side(lambda a, b: a > b).alias("right"))
@@ -113,7 +120,7 @@ def _paths(nodes: DataFrame, fanout: int) -> tuple[DataFrame, DataFrame]:
         nodes = levels[-1].where(f"size > 1 AND place % {fanout} = 0").select(
             "tree", F.floor(F.col("place") / fanout).alias("place"),
             F.ceil(F.col("size") / fanout).alias("size"),
-            F.sha2(F.concat("digest", "right"), 256).alias("digest"))
+            F.unhex(F.sha2(_text(F.concat("digest", "right")), 256)).alias("digest"))
         tops = tops.unionByName(nodes.where("size = 1").select("tree", "digest"))
         most = -(-most // fanout)
     none = F.array().cast(PATH)
