@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fundwatch.functions.cleaning import remap_codes
+from fundwatch.functions.cleaning import blank_to_null, remap_codes
 from fundwatch.functions.labels import currency_label, strip_check_digit
 
 # Fund code that the quote system still uses for a fund the registry knows
@@ -96,9 +96,9 @@ def registered_unquoted_funds(registry_distinct: DataFrame, latest: DataFrame,
         "tax_id", "fund_name", "fund_id")
 
 
-def _digits(tax_id: str = "tax_id") -> Column:
-    """A tax id's digits, null when it has none, so that punctuation doesn't matter."""
-    return F.nullif(F.regexp_replace(tax_id, "[^0-9]", ""), F.lit("")).alias("tax_id")
+def _by_digits(df: DataFrame) -> DataFrame:
+    """``df`` with tax ids as their digits, null when there are none: punctuation doesn't matter."""
+    return blank_to_null(df.withColumn("tax_id", F.regexp_replace("tax_id", "[^0-9]", "")), ["tax_id"])
 
 
 def unmatched_fund_resolution(unmatched: DataFrame, register: DataFrame,
@@ -109,14 +109,14 @@ def unmatched_fund_resolution(unmatched: DataFrame, register: DataFrame,
     (no register row), ``hidden`` (only invisible ones) or ``visible``; ``registered_as`` is the
     greatest fund code that the registry gives that tax id.
     """
-    owners = (accounts.select(strip_check_digit("account_code").alias("fund_id"), _digits())
+    owners = (_by_digits(accounts).select(strip_check_digit("account_code").alias("fund_id"), "tax_id")
               .where("fund_id IS NOT NULL AND tax_id IS NOT NULL").distinct())
-    known = register.select(_digits(), "fund_name",
+    known = _by_digits(register).select("tax_id", "fund_name",
                             F.coalesce(is_visible(), F.lit(False)).alias("shown"))
     known = known.groupBy("tax_id").agg(F.max("fund_name").alias("fund_name"),
                                         F.max("shown").alias("shown"))
-    codes = (fund_codes(register, accounts)
-             .select(_digits(), F.expr("try_cast(fund_id AS bigint)").alias("code"))
+    codes = (_by_digits(fund_codes(register, accounts))
+             .select("tax_id", F.expr("try_cast(fund_id AS bigint)").alias("code"))
              .groupBy("tax_id").agg(F.max("code").cast("string").alias("registered_as")))
     status = (F.when(F.col("tax_id").isNull(), "no_account").when(F.col("shown"), "visible")
               .when(~F.col("shown"), "hidden").otherwise("unregistered"))

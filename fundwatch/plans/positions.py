@@ -317,29 +317,29 @@ WITH feed AS (
          quote_date, value, received_at FROM quote_feed
   WHERE index_code = '@VCOTA' AND received_at < TIMESTAMPTZ '2024-06-29 00:00:00+00'),
 moments AS (
-  SELECT DISTINCT fund_id, greatest(received_at, TIMESTAMPTZ '2024-05-28 00:00:00+00') AS at FROM feed),
+  SELECT DISTINCT fund_id, greatest(received_at, TIMESTAMPTZ '2024-05-28 00:00:00+00') AS seen_at FROM feed),
 seen AS (
-  SELECT m.fund_id, m.at, f.quote_date,
+  SELECT m.fund_id, m.seen_at, f.quote_date,
          first(f.value ORDER BY f.received_at DESC, f.value DESC NULLS LAST) AS value
-  FROM moments m JOIN feed f ON f.fund_id = m.fund_id AND f.received_at <= m.at
+  FROM moments m JOIN feed f ON f.fund_id = m.fund_id AND f.received_at <= m.seen_at
   GROUP BY ALL),
 known AS (
-  SELECT m.fund_id, m.at, max(s.quote_date) AS quote_date, arg_max(s.value, s.quote_date) AS value
-  FROM moments m LEFT JOIN seen s ON s.fund_id = m.fund_id AND s.at = m.at AND s.value IS NOT NULL
+  SELECT m.fund_id, m.seen_at, max(s.quote_date) AS quote_date, arg_max(s.value, s.quote_date) AS value
+  FROM moments m LEFT JOIN seen s ON s.fund_id = m.fund_id AND s.seen_at = m.seen_at AND s.value IS NOT NULL
   GROUP BY ALL),
 changed AS (
-  SELECT fund_id, at, quote_date, value FROM (
-    SELECT *, lag(at) OVER (PARTITION BY fund_id ORDER BY at) AS prev_at,
-           lag(quote_date) OVER (PARTITION BY fund_id ORDER BY at) AS prev_date,
-           lag(value) OVER (PARTITION BY fund_id ORDER BY at) AS prev_value FROM known)
-  WHERE prev_at IS NULL OR quote_date IS DISTINCT FROM prev_date OR value IS DISTINCT FROM prev_value),
+  SELECT fund_id, seen_at, quote_date, value FROM (
+    SELECT *, lag(seen_at) OVER (PARTITION BY fund_id ORDER BY seen_at) AS prev_seen,
+           lag(quote_date) OVER (PARTITION BY fund_id ORDER BY seen_at) AS prev_date,
+           lag(value) OVER (PARTITION BY fund_id ORDER BY seen_at) AS prev_value FROM known)
+  WHERE prev_seen IS NULL OR quote_date IS DISTINCT FROM prev_date OR value IS DISTINCT FROM prev_value),
 spans AS (
-  SELECT *, coalesce(lead(at) OVER (PARTITION BY fund_id ORDER BY at),
+  SELECT *, coalesce(lead(seen_at) OVER (PARTITION BY fund_id ORDER BY seen_at),
                      TIMESTAMPTZ '2024-06-29 00:00:00+00') AS until FROM changed),
 held AS (
   SELECT codigo AS client_id, CAST(codigofundosinacor AS VARCHAR) AS fund_id,
          CAST(sum(qtdcotas) AS DECIMAL(30, 8)) AS shares FROM fund_pos GROUP BY ALL)
-SELECT client_id, fund_id, at AS known_from, until AS known_until, quote_date, value, shares,
+SELECT client_id, fund_id, seen_at AS known_from, until AS known_until, quote_date, value, shares,
        CAST(shares AS DOUBLE) * CAST(value AS DOUBLE) AS market_value
 FROM spans JOIN held USING (fund_id) WHERE value IS NOT NULL"""
 
