@@ -96,7 +96,7 @@ def registered_unquoted_funds(registry_distinct: DataFrame, latest: DataFrame,
         "tax_id", "fund_name", "fund_id")
 
 
-def _by_digits(df: DataFrame) -> DataFrame:
+def by_digits(df: DataFrame) -> DataFrame:
     """``df`` with tax ids as their digits, null when there are none: punctuation doesn't matter."""
     return blank_to_null(df.withColumn("tax_id", F.regexp_replace("tax_id", "[^0-9]", "")), ["tax_id"])
 
@@ -109,13 +109,13 @@ def unmatched_fund_resolution(unmatched: DataFrame, register: DataFrame,
     (no register row), ``hidden`` (only invisible ones) or ``visible``; ``registered_as`` is the
     greatest fund code that the registry gives that tax id.
     """
-    owners = (_by_digits(accounts).select(strip_check_digit("account_code").alias("fund_id"), "tax_id")
+    owners = (by_digits(accounts).select(strip_check_digit("account_code").alias("fund_id"), "tax_id")
               .where("fund_id IS NOT NULL AND tax_id IS NOT NULL").distinct())
-    known = _by_digits(register).select("tax_id", "fund_name",
+    known = by_digits(register).select("tax_id", "fund_name",
                             F.coalesce(is_visible(), F.lit(False)).alias("shown"))
     known = known.groupBy("tax_id").agg(F.max("fund_name").alias("fund_name"),
                                         F.max("shown").alias("shown"))
-    codes = (_by_digits(fund_codes(register, accounts))
+    codes = (by_digits(fund_codes(register, accounts))
              .select("tax_id", F.expr("try_cast(fund_id AS bigint)").alias("code"))
              .groupBy("tax_id").agg(F.max("code").cast("string").alias("registered_as")))
     status = (F.when(F.col("tax_id").isNull(), "no_account").when(F.col("shown"), "visible")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fundwatch.operators import upsert
+from fundwatch.operators import silence, upsert
 from fundwatch.plans.quotes import CURRENT_FEED_SQL
 from fundwatch.session import new_output
 from fundwatch.sinks.writers import read_back
@@ -68,6 +68,14 @@ def stream_movers(spark: SparkSession, root: str, out: str | None = None) -> Dat
     return upsert.read_movers(spark, f"{out}/movers")
 
 
+def stream_silence_alerts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every silence of a fund while others went on quoting, followed over the feed files."""
+    out = out or new_output(spark, "stream_silence_alerts")
+    streams.stream_silence_alerts(streams.quote_stream(spark, root, FEED_FILES), out,
+                                  f"{out}/_checkpoint")
+    return silence.read_silences(spark, out)
+
+
 # Reference SQL for the tables these jobs maintain.
 _RANKED_SQL = """
 ranked AS (
@@ -109,3 +117,25 @@ UNION ALL SELECT 'borrowed_pos', count(*) FROM borrowed_pos"""
 STREAM_MOVERS_SQL = f"""WITH {CURRENT_FEED_SQL}
 SELECT quote_date AS as_of, fund_id, value, prev_value, change_label FROM labelled
 WHERE abs(value - prev_value) * 100 >= value * 3"""
+
+# Every fund's state at every arrival time; alerts are the turns from one state to the other.
+STREAM_SILENCE_ALERTS_SQL = """
+WITH live AS (
+  SELECT CAST(fund_id AS VARCHAR) AS fund_id, received_at, max(quote_date) AS quote_date FROM quote_feed
+  WHERE index_code = '@VCOTA' AND value IS NOT NULL
+    AND quote_date <= CAST(received_at AT TIME ZONE 'UTC' AS DATE)
+  GROUP BY ALL),
+market AS (SELECT received_at, max(max(quote_date)) OVER (ORDER BY received_at) AS market_date
+           FROM live GROUP BY received_at),
+states AS (
+  SELECT f.fund_id, m.received_at, m.market_date,
+         max(l.quote_date) OVER (PARTITION BY f.fund_id ORDER BY m.received_at) AS newest
+  FROM (SELECT DISTINCT fund_id FROM live) f CROSS JOIN market m
+  LEFT JOIN live l ON l.fund_id = f.fund_id AND l.received_at = m.received_at),
+flags AS (SELECT *, coalesce(market_date - newest > 7, false) AS silent FROM states),
+turns AS (
+  SELECT * FROM flags
+  QUALIFY silent <> coalesce(lag(silent) OVER (PARTITION BY fund_id ORDER BY received_at), false)),
+spells AS (SELECT *, lead(received_at) OVER (PARTITION BY fund_id ORDER BY received_at) AS ended_at
+           FROM turns)
+SELECT fund_id, received_at AS alerted_at, newest AS last_quote, ended_at FROM spells WHERE silent"""

@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from fundwatch.functions.dates import previous_business_day
+from fundwatch.operators import peers
 from fundwatch.operators import quotes as q
 from fundwatch.sources.readers import Tables
 
@@ -101,6 +102,11 @@ def net_asset_check(spark: SparkSession, root: str, pct=PCT) -> DataFrame:
     return q.net_asset_differences(Tables(spark, root).quote_feed, pct)
 
 
+def stale_fund_peers(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
+    """The five quoting funds that moved most like each stale fund, with the price each implies."""
+    return peers.stale_fund_peers(Tables(spark, root).quote_feed, as_of)
+
+
 # Reference SQL. ``current`` applies the current-feed rule with a window,
 # ``changes`` joins each quote to the row one calendar day earlier, and the
 # label's tenths are computed on integers scaled by 10^8.
@@ -240,3 +246,26 @@ sides AS (
 SELECT fund_id, quote_date, share_price, share_count, net_assets,
        miss / nullif(abs(CAST(net_assets AS DOUBLE)), 0) * 100 AS difference_pct
 FROM sides WHERE miss <> 0 AND abs(miss) * 100 >= 3 * abs(CAST(net_assets AS DOUBLE))"""
+
+STALE_FUND_PEERS_SQL = f"""{_LATEST_SQL},
+now AS (SELECT w.* FROM w JOIN latest USING (fund_id, quote_date)),
+moves AS (
+  SELECT CAST(fund_id AS VARCHAR) AS fund_id, quote_date,
+         CAST(value AS DOUBLE) / CAST(earlier_value AS DOUBLE) - 1 AS x
+  FROM changes_all WHERE value > 0 AND earlier_value > 0
+    AND quote_date > DATE '2023-06-28' AND quote_date <= DATE '2024-06-28'),
+pairs AS (
+  SELECT s.fund_id, p.fund_id AS peer_id, corr(a.x, b.x) AS correlation
+  FROM now s JOIN now p ON s.quote_date NOT IN (SELECT quote_date FROM fresh)
+                       AND p.quote_date IN (SELECT quote_date FROM fresh)
+  JOIN moves a ON a.fund_id = s.fund_id
+  JOIN moves b ON b.fund_id = p.fund_id AND b.quote_date = a.quote_date
+  GROUP BY ALL HAVING count(*) >= 100 AND min(a.x) < max(a.x) AND min(b.x) < max(b.x)),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY fund_id ORDER BY correlation DESC, CAST(peer_id AS BIGINT))
+                 AS INTEGER) AS rank FROM pairs)
+SELECT r.fund_id, r.rank, r.peer_id, r.correlation, s.quote_date AS last_quote,
+       CAST(s.value AS DOUBLE) * CAST(p.value AS DOUBLE) / nullif(CAST(t.value AS DOUBLE), 0) AS implied_value
+FROM ranked r JOIN now s ON s.fund_id = r.fund_id JOIN now p ON p.fund_id = r.peer_id
+LEFT JOIN prices t ON CAST(t.fund_id AS VARCHAR) = r.peer_id AND t.quote_date = s.quote_date
+WHERE r.rank <= 5"""

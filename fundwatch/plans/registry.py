@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwatch.operators import names
 from fundwatch.operators import quotes as q
 from fundwatch.operators import registry as reg
 from fundwatch.plans.quotes import AS_OF, CURRENT_FEED_SQL, PCT
@@ -57,6 +58,12 @@ def unregistered_quoted_funds(spark: SparkSession, root: str, as_of=AS_OF) -> Da
                                          reg.fund_registry(t.fund_register, t.fund_account))
 
 
+def fund_name_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The registered fund that each fund name in the client book most likely stands for."""
+    t = Tables(spark, root)
+    return names.fund_name_matches(t.fund_pos, t.fund_register, t.fund_account)
+
+
 def unmatched_fund_resolution(spark: SparkSession, root: str, as_of=AS_OF) -> DataFrame:
     """Why each quoted fund is missing from the registry, and where it may be registered."""
     t = Tables(spark, root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fundwatch.operators.silence import SILENT_AFTER, record_silences
 from fundwatch.operators.upsert import refresh_latest, refresh_movers, upsert_quotes
 from fundwatch.sources.schemas import QUOTE_FEED
 
@@ -69,3 +70,14 @@ def stream_movers(stream: DataFrame, current_path: str, movers_path: str, checkp
         merged = upsert_quotes(batch, current_path)
         refresh_movers(batch, current_path, movers_path, pct)
     return _run(stream, handle, checkpoint, available_now)
+
+
+def stream_silence_alerts(stream: DataFrame, out: str, checkpoint: str, days: int = SILENT_AFTER,
+                          available_now: bool = True):
+    """Alert when a fund falls more than ``days`` days behind the others, and close it when it catches up.
+
+    Files must come in order of arrival, and rows received at one moment in one file.
+    """
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        record_silences(batch, batch_id, out, days)
+    return _run(stream, handle, checkpoint, available_now)
