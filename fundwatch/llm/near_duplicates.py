@@ -18,7 +18,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fundwatch.llm.storage import stored, values
@@ -27,7 +27,8 @@ WORDS = 5
 SIMILAR = 80  # percent of the union that the intersection must reach
 BANDS, BAND_BINS = 24, 4
 BINS = BANDS * BAND_BINS
-BLOCK = 512
+# What one task compares at once: so many documents, or fewer if they are long.
+BLOCK, BLOCK_SHINGLES = 512, 1_000_000
 MIX = np.uint64(0x9E3779B97F4A7C15)
 # Only A to Z change; other letters keep their case.
 LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -148,19 +149,23 @@ def _settle(percent: int, words: int):
     return links
 
 
+def _blocks() -> Column:
+    """How many blocks a group of documents needs, by their number and by their shingles."""
+    return F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("n_shingles") / BLOCK_SHINGLES)).cast("int")
+
+
 def similar_links(docs: DataFrame, bands: DataFrame, percent: int, words: int) -> DataFrame:
-    """(a, b) pairs that connect all similar documents of ``bands`` (doc_id, buckets)."""
-    placed = bands.select("doc_id", F.explode("buckets").alias("bucket"))
+    """(a, b) pairs that connect all similar documents of ``bands`` (doc_id, n_shingles, buckets)."""
+    placed = bands.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
     centres = stored(placed.groupBy("bucket").agg(F.min("doc_id").alias("hub"), F.count("*").alias(
         "n")).where("n > 1").select("bucket", "hub"), "bucket-centres")
-    stars = stored(placed.join(centres, "bucket").where("doc_id != hub").select("hub", "doc_id")
-                   .distinct(), "stars")
+    stars = stored(placed.join(centres, "bucket").where("doc_id != hub").select(
+        "hub", "doc_id", "n_shingles").distinct(), "stars")
     involved = stars.select("doc_id").union(stars.select("hub")).distinct()
     # Candidates grow with the corpus, so they are never copied to all tasks.
     texts = stored(docs.select(F.col("doc_id").cast("long"), "text").join(
         involved.hint("merge"), "doc_id").dropDuplicates(["doc_id"]), "candidate-texts")
-    sizes = stored(stars.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(
-        "blocks")), "star-sizes")
+    sizes = stored(stars.groupBy("hub").agg(_blocks().alias("blocks")), "star-sizes")
     leaves = stars.join(sizes, "hub").select(
         "hub", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"), "doc_id", "blocks")
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block")
@@ -172,9 +177,9 @@ def similar_links(docs: DataFrame, bands: DataFrame, percent: int, words: int) -
     # In stars of several blocks, documents far from the centre also ask the other blocks.
     far = near.where("a = b").select("hub", F.col("a").alias("doc_id"))
     large = sizes.where("blocks > 1")
-    askers = stored(far.join(large, "hub").select(
-        "hub", "doc_id", "blocks", F.xxhash64("doc_id").alias("dealt")), "far-documents")
-    asker_blocks = askers.groupBy("hub").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("parts"))
+    askers = stored(far.join(large, "hub").join(stars, ["hub", "doc_id"]).select(
+        "hub", "doc_id", "n_shingles", "blocks", F.xxhash64("doc_id").alias("dealt")), "far-documents")
+    asker_blocks = askers.groupBy("hub").agg(_blocks().alias("parts"))
     parts = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
     asked = leaves.where("blocks > 1").join(asker_blocks, "hub").select(
         "hub", "block", parts, "doc_id", F.lit(1).alias("role"))
@@ -221,9 +226,10 @@ def near_duplicates(docs: DataFrame, percent: int = SIMILAR, words: int = WORDS)
     sketches = stored(_sketches(docs, words), "sketches")
     # Equal shingle sets have equal buckets, so any of them will do.
     firsts = stored(sketches.groupBy("content").agg(
-        F.min("doc_id").alias("first_id"), F.first("buckets").alias("buckets")), "first-copies")
-    links = similar_links(docs, firsts.select(F.col("first_id").alias("doc_id"), "buckets"), percent,
-                          words)
+        F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"),
+        F.first("buckets").alias("buckets")), "first-copies")
+    links = similar_links(docs, firsts.select(F.col("first_id").alias("doc_id"), "n_shingles",
+                                              "buckets"), percent, words)
     groups = connected(links).withColumnRenamed("doc_id", "first_id")
     named = stored(firsts.select("content", "first_id").join(groups, "first_id", "left").select(
         "content", F.coalesce("component_id", "first_id").alias("component_id")), "groups")

@@ -1,6 +1,8 @@
 """Exact search for the highest inner products, with cover trees over queries and data.
 
-Data are dealt into blocks of nearby vectors and each block meets the queries in groups. A task
+Data are dealt into cells of nearby vectors, and each query is sent only to the cells whose covering
+radius leaves room for a score as high as ``k`` rows are already known to reach. Cells and the queries
+that need them meet in blocks. A task
 builds one cover tree for its data and one for its queries: every node has a centre and a covering
 radius, and its children cover it with balls of about half that radius. The search walks both
 trees together. With centres q and x and radii r and s, no inner product between two nodes exceeds
@@ -13,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -22,6 +24,7 @@ BLOCK_ROWS = 16_384
 QUERY_ROWS = 4_096
 LEAF_ROWS = 256
 SEED_ROWS = 2_048
+CELLS = 64
 NOTHING = -np.inf
 
 
@@ -138,6 +141,12 @@ def _matrix(column: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     return out
 
 
+def within_reach(queries: np.ndarray, floors: np.ndarray, centres: np.ndarray, radii: np.ndarray
+                 ) -> np.ndarray:
+    """Whether each query may find a product of at least its floor in each ball of data."""
+    return queries @ centres.T + np.linalg.norm(queries, axis=1)[:, None] * radii >= floors[:, None]
+
+
 def top_products(queries: DataFrame, data: DataFrame, k: int = 20, block_rows: int = BLOCK_ROWS,
                  query_rows: int = QUERY_ROWS) -> DataFrame:
     """The ``k`` highest inner products of each query with other rows of ``data``.
@@ -156,30 +165,60 @@ def top_products(queries: DataFrame, data: DataFrame, k: int = 20, block_rows: i
     # A bounded sample: centres of the blocks, and a first floor for every query's k-th score.
     seeds = data.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SEED_ROWS).toArrow()
     seed_ids, seed_rows = seeds["vec_id"].to_numpy(), _matrix(seeds["vector"], width)
-    blocks, groups = -(-sizes[0] // block_rows), -(-n_queries // query_rows)
-    centres = seed_rows[: min(64, blocks)]
-
-    @F.pandas_udf("int")
-    def nearest(vectors: pd.Series) -> pd.Series:
+    centres = seed_rows[: min(CELLS, -(-sizes[0] // block_rows))]
+
+    def floors(ids: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """A score that ``k`` rows other than the query itself are known to reach."""
+        if len(seed_ids) <= k:
+            return np.full(len(points), NOTHING)
+        known = points @ seed_rows.T
+        known[ids[:, None] == seed_ids] = NOTHING
+        return np.partition(known, -k, axis=1)[:, -k]
+
+    def nearest(centres: np.ndarray) -> Column:
+        @F.pandas_udf("cell int, away double")
+        def place(vectors: pd.Series) -> pd.DataFrame:
+            points = _matrix(pa.array(vectors), width)
+            cells = (points @ centres.T - (centres ** 2).sum(1) / 2).argmax(1)
+            return pd.DataFrame({"cell": cells.astype("int32"),
+                                 "away": np.linalg.norm(points - centres[cells], axis=1)})
+
+        return place("vector")
+
+    placed = data.withColumn("at", nearest(centres)).select("vec_id", "vector", "at.*")
+    cells = {r["cell"]: r for r in placed.groupBy("cell").agg(
+        F.count("*").alias("rows"), F.max("away").alias("radius")).collect()}
+    filled = np.array(sorted(cells))
+    radii = np.array([cells[c]["radius"] for c in filled]) * (1 + 1e-9) + 1e-6
+
+    @F.pandas_udf("array<int>")
+    def promising(ids: pd.Series, vectors: pd.Series) -> pd.Series:
+        """The cells that may hold one of a query's best rows."""
         points = _matrix(pa.array(vectors), width)
-        return pd.Series((points @ centres.T - (centres ** 2).sum(1) / 2).argmax(1).astype("int32"))
-
-    placed = data.withColumn("cell", nearest("vector"))
-    rows_in = {r["cell"]: r["count"] for r in placed.groupBy("cell").count().collect()}
-    starts, at = {}, 0
-    for cell, n in sorted(rows_in.items()):  # a crowded cell gets several blocks
-        starts[cell] = (at, -(-n // block_rows))
-        at += starts[cell][1]
-    first = F.element_at(F.create_map(*[F.lit(v) for c, s in starts.items() for v in (c, s[0])]),
-                         F.col("cell"))
-    many = F.element_at(F.create_map(*[F.lit(v) for c, s in starts.items() for v in (c, s[1])]),
-                        F.col("cell"))
-    blocked = placed.select("vec_id", "vector", F.lit(False).alias("asks"), F.explode(
-        F.sequence(F.lit(0), F.lit(groups - 1))).alias("group"),
-        (first + F.pmod(F.xxhash64("vec_id"), many)).cast("int").alias("block"))
-    asking = queries.select("vec_id", "vector", F.lit(True).alias("asks"), F.pmod(
-        F.xxhash64("vec_id"), F.lit(groups)).cast("int").alias("group"), F.explode(
-        F.sequence(F.lit(0), F.lit(at - 1))).alias("block"))
+        useful = within_reach(points, floors(ids.to_numpy(), points), centres[filled], radii)
+        return pd.Series([filled[cells].tolist() for cells in useful])
+
+    # Queries are grouped by nearness too, so that a group needs few cells; only pairs of a group and a
+    # cell that some query needs are sent out. There are at most CELLS x CELLS kinds of pairs.
+    homes = centres[: -(-n_queries // query_rows)]
+    asked = queries.select("vec_id", "vector", nearest(homes)["cell"].alias("home"), F.explode(
+        promising("vec_id", "vector")).alias("cell"))
+    needed = [(r["home"], r["cell"], -(-r["count"] // query_rows), -(-cells[r["cell"]]["rows"] // block_rows))
+              for r in asked.groupBy("home", "cell").count().collect()]
+    pairs = F.broadcast(spark.createDataFrame(needed, "home int, cell int, parts int, blocks int"))
+
+    def dealt(count: str) -> Column:
+        return F.pmod(F.xxhash64("vec_id"), F.col(count)).cast("int")
+
+    def each(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+
+    blocked = placed.join(pairs, "cell").select(
+        "vec_id", "vector", F.lit(False).alias("asks"), "home", "cell", dealt("blocks").alias("block"),
+        each("parts").alias("part"))
+    asking = asked.join(pairs, ["home", "cell"]).select(
+        "vec_id", "vector", F.lit(True).alias("asks"), "home", "cell", each("blocks").alias("block"),
+        dealt("parts").alias("part"))
 
     def search(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy()
@@ -187,16 +226,13 @@ def top_products(queries: DataFrame, data: DataFrame, k: int = 20, block_rows: i
         if asks.all() or not asks.any():
             return pa.table({"query_id": [], "vec_id": [], "score": []}, pa.schema(
                 [(n, pa.int64()) for n in ("query_id", "vec_id", "score")]))
-        known = points[asks] @ seed_rows.T
-        known[ids[asks][:, None] == seed_ids] = NOTHING
-        floor = (np.partition(known, -k, axis=1)[:, -k] if len(seed_ids) >= k
-                 else np.full(asks.sum(), NOTHING))
-        best = Search(points[asks], ids[asks], points[~asks], ids[~asks], k, floor)
+        best = Search(points[asks], ids[asks], points[~asks], ids[~asks], k,
+                      floors(ids[asks], points[asks]))
         found = best.scores > NOTHING
         return pa.table({"query_id": np.broadcast_to(ids[asks][:, None], found.shape)[found],
                          "vec_id": best.ids[found], "score": best.scores[found].astype(np.int64)})
 
-    found = blocked.unionByName(asking).groupBy("block", "group").applyInArrow(
+    found = blocked.unionByName(asking).groupBy("home", "cell", "part", "block").applyInArrow(
         search, "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(

@@ -212,8 +212,9 @@ def test_corpus_keeps_rows_without_id_and_one_of_each_repeated_row(spark):
         [*enumerate(texts), (None, texts[0]), (None, texts[1])])
 
 
-def test_near_duplicates_match_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "BLOCK", 8)  # several blocks in each star
+@pytest.mark.parametrize("limit, size", [("BLOCK", 8), ("BLOCK_SHINGLES", 1600)])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, limit, size):
+    monkeypatch.setattr(near_duplicates, limit, size)  # several blocks in each star
     base, texts = prose(5, 200), list(ODD_TEXTS)
     for k in range(40):
         copy, rng = list(base), random.Random(k)

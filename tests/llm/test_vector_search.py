@@ -32,3 +32,18 @@ def test_few_or_no_vectors(spark):
     assert [tuple(r) for r in vector_search.top_products(data.where("vec_id = 0"), data).collect()] == [
         (0, 1, 1, 64 * 128)]
     assert vector_search.top_products(data.limit(0), data.limit(0)).isEmpty()
+
+
+def test_queries_are_not_sent_to_far_cells(spark):
+    rng = np.random.default_rng(2)
+    vectors = np.floor(np.concatenate([side + rng.normal(size=(400, 4)) for side in (30.0, -30.0)]) * 8)
+    centres = vectors[[0, 400]]
+    radii = np.linalg.norm(vectors.reshape(2, 400, 4) - centres[:, None], axis=2).max(1)
+    products = vectors @ vectors.T
+    useful = vector_search.within_reach(vectors, np.sort(products)[:, -20], centres, radii)
+    assert (useful == np.repeat([[True, False], [False, True]], 400, axis=0)).all()
+    data = spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, vector array<double>")
+    found = vector_search.top_products(data, data, 5, block_rows=100, query_rows=100).collect()
+    np.fill_diagonal(products, -np.inf)
+    best = np.sort(products)[:, :-6:-1]
+    assert len(found) == 800 * 5 and all(best[r.query_id, r.rank - 1] == r.score for r in found)
