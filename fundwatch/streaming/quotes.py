@@ -19,11 +19,14 @@ from fundwatch.sources.schemas import QUOTE_FEED
 
 def quote_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Quote files in ``folder`` whose names match ``pattern``, as a stream."""
-    reader = (spark.readStream.schema(QUOTE_FEED.schema).option("pathGlobFilter", pattern))
+    """Quote deliveries in ``folder`` whose names match ``pattern``, as a stream.
+
+    A delivery is one Parquet file or a folder of them, as Spark writes a table.
+    """
+    reader = spark.readStream.schema(QUOTE_FEED.schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder).select(*QUOTE_FEED.columns)
+    return reader.parquet(f"{folder.rstrip('/')}/{pattern}").select(*QUOTE_FEED.columns)
 
 
 def _run(stream: DataFrame, handler, checkpoint: str, available_now: bool = True):

@@ -207,6 +207,15 @@ def test_streams_survive_restart_and_equal_batch(spark, scratch_dir, job):
                          loading.STREAM_MOVERS_SQL, root)
 
 
+@pytest.mark.parametrize("job", ["stream_latest_quotes", "stream_silence_alerts"])
+def test_streams_read_a_feed_delivered_as_a_folder(spark, scratch_dir, job):
+    root = data_root("sf0.001")
+    feed = read_table(spark, root, "quote_feed")
+    feed.repartition(3).write.parquet(f"{scratch_dir}/in/quote_feed.parquet")
+    got = getattr(loading, job)(spark, f"{scratch_dir}/in", f"{scratch_dir}/out")
+    assert_same_rows(got, getattr(loading, f"{job.upper()}_SQL"), root)
+
+
 def test_ingest_rerun_adds_no_rows(spark, scratch_dir):
     root = data_root("sf0.001")
     first = loading.quote_ingest(spark, root, scratch_dir).count()
