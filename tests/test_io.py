@@ -207,7 +207,7 @@ def test_streams_survive_restart_and_equal_batch(spark, scratch_dir, job):
                          loading.STREAM_MOVERS_SQL, root)
 
 
-@pytest.mark.parametrize("job", ["stream_latest_quotes", "stream_movers",
+@pytest.mark.parametrize("job", ["stream_quote_upsert", "stream_latest_quotes", "stream_movers",
                                  "stream_silence_alerts"])
 def test_streams_read_a_feed_delivered_as_a_folder(spark, scratch_dir, job):
     root = data_root("sf0.001")
