@@ -123,6 +123,23 @@ def test_unified_rows_of_one_client_spread_over_tasks(spark):
     assert max(sizes) <= sum(sizes) / 4
 
 
+def test_unified_rows_of_one_security_spread_over_tasks(spark):
+    """1,500 borrowed and 1,500 lent rows of one client and ISIN; rows without an ISIN match none."""
+    number = F.hash("cod_isin").cast("long")  # tells the rows apart
+    b = pos.project(_borrowed(spark, [1] * 1500).withColumn("qtde_acoe_orig", number).withColumn(
+        "cod_isin", F.lit("ISIN")), pos.BORROWED)
+    s = pos.project(_lent(spark, [1] * 1500).withColumn("qtde_acoe", number).withColumn(
+        "cod_isin", F.lit("ISIN")), pos.LENT)
+    e = pos.project(_equity(spark, [1, 2]).withColumn(
+        "cod_isin", F.when(F.col("cod_cli") == 1, "ISIN")), pos.EQUITY)
+    b = b.unionByName(b.limit(1).withColumn("cod_isin_btctoma", F.lit(None).cast("string")))
+    rows = pos.unified_positions_by_isin(b, s, e)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id().alias("task")).count().collect()]
+    assert sum(sizes) == 1500 * 1500 + 2
+    assert max(sizes) <= sum(sizes) / 4
+    assert sorted(r.cod_cli for r in rows.where("cod_isin IS NULL").collect()) == [1, 2]
+
+
 def test_chosen_funds_are_filtered_in_the_scan(spark):
     root = data_root("sf0.01")
     every = returns_plans.annual_returns(spark, root)
