@@ -43,7 +43,7 @@ class Domains:
         if not words:
             return 0, np.full(len(self.names), 1 / len(self.names))
         at = np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % BUCKETS
-        score = self.logs[at].sum(0) / np.sqrt(len(words))
+        score = self.logs.take(at, 0).sum(0) / np.sqrt(len(words))
         likely = np.exp(score - score.max())
         return len(words), likely / likely.sum()
 
@@ -102,11 +102,11 @@ def with_domains(docs: DataFrame, domains: Domains, tokenizer: str | None = None
     """
     @F.arrow_udf("n_tokens long, posterior array<double>")
     def read(texts: pa.Array) -> pa.Array:
-        encode = encoder(tokenizer, special_strings=False).encode if tokenizer else None
+        count = encoder(tokenizer, special_strings=False, count_only=True).encode if tokenizer else None
         counts, shares = [], []
         for text in values(texts):
             n, p = domains.posterior(text)
-            counts.append(len(encode(text)) // 4 if encode else n)
+            counts.append(count(text) if count else n)
             shares.append(p.tolist())
         return pa.StructArray.from_arrays([pa.array(counts, pa.int64()),
                                            pa.array(shares, pa.list_(pa.float64()))],

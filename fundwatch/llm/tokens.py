@@ -59,9 +59,19 @@ class WordEncoder:
         (piece, _), = self.tokenizer.pre_tokenizer.pre_tokenize_str(text)
         return piece
 
+    _join = staticmethod(b"".join)
+
+    @staticmethod
+    def _pack(ids: list[int]) -> bytes:
+        return array("I", ids).tobytes()
+
+    def _bytes(self, word: str) -> int:
+        """Estimated memory that a known word takes."""
+        return ENTRY_BYTES + len(word) + len(self.known[word])
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", e.ids).tobytes() for e in found]
+        return [self._pack(e.ids) for e in found]
 
     @staticmethod
     def _parts(word: str) -> list[str]:
@@ -80,29 +90,39 @@ class WordEncoder:
 
     def _learn(self, words: list[str]) -> list[str]:
         """Adds ``words``, which have a visible end, to the known ones; returns all that are new."""
-        known, cut = self.known, [(word, self._parts(word)) for word in words]
+        known = self.known
+        cut = [(word, self._parts(word)) for word in words if not word.isalpha()]
         parts = {part for _, parts in cut for part in parts}.difference(known)
+        parts.update(filter(str.isalpha, words))
         others = []
         for key in parts:
             word, lead = (key[1:], "") if key[0] == " " else (key, self.lead)
             if PLAIN.fullmatch(word):
                 tokens = self.tokenize(lead + word.translate(self.letters))
-                known[key] = array("I", [t.id for t in tokens]).tobytes()
+                known[key] = self._pack([t.id for t in tokens])
             else:
                 others.append(key)
         texts = [key[1:] if key[0] == " " else f" {key}" for key in others]
         known.update(zip(others, self._ids(texts) if texts else ()))
-        joined = [(word, b"".join([known[part] for part in parts])) for word, parts in cut
+        joined = [(word, self._join([known[part] for part in parts])) for word, parts in cut
                   if len(parts) > 1]
         known.update(joined)
-        added = [*parts, *[word for word, _ in joined]]
-        self.size += sum([ENTRY_BYTES + len(word) + len(known[word]) for word in added])
-        return added
+        return [*parts, *[word for word, _ in joined]]
+
+    def _keep_or_forget(self, added: list[str]) -> None:
+        """Keeps the words just learnt if there is room for all of them."""
+        if self.size < 0.99 * KEPT_BYTES:  # else full: measuring them would cost more than it gains
+            size = self.size + sum(map(self._bytes, added))
+            if size <= KEPT_BYTES:
+                self.size = size
+                return
+        for word in added:
+            del self.known[word]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of the whole text as bytes, four for each id; null encodes like the empty text."""
         if not text:
-            return b""
+            return self._join([])
         if any(mark in text for mark in self.special):
             return self._ids([text])[0]
         known = self.known
@@ -116,10 +136,8 @@ class WordEncoder:
             out = [*map(known.__getitem__, words)]
         else:
             out = self._joined(first[1:], words[1:])
-        if self.size > KEPT_BYTES:
-            for word in added:
-                self.size -= ENTRY_BYTES + len(word) + len(known.pop(word))
-        return b"".join(out)
+        self._keep_or_forget(added)
+        return self._join(out)
 
     def _joined(self, run: str, words: list[str]) -> list[bytes]:
         """Ids of a text where some words end in white space or are empty, between two spaces."""
@@ -133,7 +151,17 @@ class WordEncoder:
         return out + self._ids([run])
 
 
+class TokenCounter(WordEncoder):
+    """Finds how many ids a text has; of each known word it keeps only their number."""
+
+    _join = staticmethod(sum)
+    _pack = staticmethod(len)
+
+    def _bytes(self, word: str) -> int:
+        return ENTRY_BYTES + len(word)
+
+
 @lru_cache(maxsize=2)
-def encoder(path: str, special_strings: bool = True) -> WordEncoder:
-    """The worker's encoder for a tokenizer file, kept between tasks."""
-    return WordEncoder(path, special_strings)
+def encoder(path: str, special_strings: bool = True, count_only: bool = False) -> WordEncoder:
+    """The worker's encoder for a tokenizer file, or its counter of ids, kept between tasks."""
+    return (TokenCounter if count_only else WordEncoder)(path, special_strings)

@@ -72,6 +72,17 @@ def test_encoding_by_words_equals_a_plain_call(name, special_strings, monkeypatc
             assert ids == plain_ids(name, text, special_strings), text
 
 
+def test_counting_ids_keeps_only_numbers(monkeypatch):
+    counter = tokens.TokenCounter(tokenizer("byte_bpe_50k.json"), special_strings=False)
+    for text in [None, *ODD_TEXTS, *MARKED_WORDS, *BROKEN_LINES] * 2:
+        assert counter.encode(text) == len(plain_ids("byte_bpe_50k.json", text, False)), text
+    assert {type(n) for n in counter.known.values()} == {int}
+    size = counter.size
+    monkeypatch.setattr(tokens, "KEPT_BYTES", size + 1)
+    assert counter.encode("unseen1 unseen2") == len(plain_ids("byte_bpe_50k.json", "unseen1 unseen2"))
+    assert counter.size == size and "unseen2" not in counter.known
+
+
 def test_token_files_give_back_every_document_in_order(spark, scratch_dir):
     folder, path = f"{scratch_dir}/tokens", tokenizer("word_bpe_49k.json")
     token_files.write_token_files(documents(spark, ODD_TEXTS), folder, path, 2, segment_ids=500)
