@@ -72,6 +72,21 @@ def test_encoding_by_words_equals_a_plain_call(name, special_strings, monkeypatc
             assert ids == plain_ids(name, text, special_strings), text
 
 
+def test_a_second_space_counts_before_a_word_that_began_another_text():
+    encoder = WordEncoder(tokenizer("byte_bpe_50k.json"))
+    for text in ["foo bar", "foo bar", "a bar  foo baz"]:
+        ids = np.frombuffer(encoder.encode(text), "<u4").tolist()
+        assert ids == plain_ids("byte_bpe_50k.json", text)
+
+
+def test_a_word_is_kept_once_two_texts_have_it():
+    encoder = WordEncoder(tokenizer("word_bpe_49k.json"))
+    encoder.encode("one rare rare word")
+    assert "rare" not in encoder.known
+    encoder.encode("a rare word")
+    assert "rare" in encoder.known and "one" not in encoder.known
+
+
 def test_counting_ids_keeps_only_numbers(monkeypatch):
     counter = tokens.TokenCounter(tokenizer("byte_bpe_50k.json"), special_strings=False)
     for text in [None, *ODD_TEXTS, *MARKED_WORDS, *BROKEN_LINES] * 2:
